@@ -50,6 +50,7 @@ from rowsweep.operators.split import (
 from rowsweep.operators.walk import ROOT, climb, functional_paths
 
 ADDRESS_COLS = ["fk_main_address_id", "fk_billing_address_id", "fk_shipping_address_id"]
+NAMESPACES = ("identity", "provisioning", "billing", "account")
 NAMESPACE_OF = {
     "accounts": "account",
     "account_addresses": "account",
@@ -274,12 +275,9 @@ def purge_status(
         .select("key", F.lit("provisioning").alias("namespace")),
     ]
     found = reduce(DataFrame.unionByName, hits).distinct().withColumn("hit", F.lit(True))
-    namespaces = keys.sparkSession.createDataFrame(
-        [("identity",), ("provisioning",), ("billing",), ("account",)], "namespace string"
-    )
     refused_why = refused.select("key", "why")
     return (
-        keys.crossJoin(F.broadcast(namespaces))
+        keys.select("key", F.explode(F.array(*[F.lit(n) for n in NAMESPACES])).alias("namespace"))
         .join(found, ["key", "namespace"], "left")
         .join(refused_why, "key", "left")
         .select(

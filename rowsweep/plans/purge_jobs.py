@@ -85,11 +85,12 @@ def purge_customers(
     returned and nothing is published again, so a rerun after a stop
     publishes exactly once.
     """
-    if store and run_id:
-        done = read_log(spark, store).where(F.col("label") == run_id)
-        if done.limit(1).count() > 0:
-            return spark.read.parquet(f"{store}/{done.first()['version']}/purge_counts")
     tables = read_tables(spark, tables_dir, ALL_TABLES)
+    if store and run_id:
+        done = read_log(spark, store).where(F.col("label") == run_id).collect()
+        if done:
+            kept = {r["table_name"]: r["rows"] for r in done}
+            return counts_frame(spark, row_counts(tables), {t: kept[t] for t in tables})
     if numbers_file is None:
         numbers_file = fresh_dir(spark, "numbers")
         write_key_list(sample_numbers(tables["accounts"]), numbers_file)
@@ -160,16 +161,18 @@ def purge_status(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFF
     return result.status
 
 
-FIRST_COLUMN_TEXT = {
-    "accounts": F.col("id"),
-    "account_addresses": F.col("id"),
-    "logins": id_key("fk_account_id"),
-    "service_nodes": F.col("lid"),
-    "account_options": F.col("id"),
-    "invoices": F.col("id"),
-    "payments": F.col("id").cast("string"),
-    "payment_transactions": F.col("id").cast("string"),
-}
+def first_column_text(table: str):
+    """A row's first column as text: decimal ids, login account ids lower-cased."""
+    return {
+        "accounts": lambda: F.col("id"),
+        "account_addresses": lambda: F.col("id"),
+        "logins": lambda: id_key("fk_account_id"),
+        "service_nodes": lambda: F.col("lid"),
+        "account_options": lambda: F.col("id"),
+        "invoices": lambda: F.col("id"),
+        "payments": lambda: F.col("id").cast("string"),
+        "payment_transactions": lambda: F.col("id").cast("string"),
+    }[table]()
 
 
 def purge_preview(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFFIX, extra=(RESELLER,)) -> DataFrame:
@@ -177,8 +180,8 @@ def purge_preview(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUF
     tables = read_tables(spark, tables_dir, CUSTOMER_TABLES)
     result = purge_by_numbers(spark, tables, sample_numbers(tables["accounts"], suffix, extra))
     parts = [
-        result.splits[t].deleted.select(F.lit(t).alias("table_name"), expr.alias("row_key"))
-        for t, expr in FIRST_COLUMN_TEXT.items()
+        result.splits[t].deleted.select(F.lit(t).alias("table_name"), first_column_text(t).alias("row_key"))
+        for t in CUSTOMER_TABLES
     ]
     return reduce(DataFrame.unionByName, parts).groupBy("table_name", "row_key").agg(
         F.count(F.lit(1)).alias("copies")
@@ -229,13 +232,10 @@ def _unique_seed_ids(spark: SparkSession, accounts: DataFrame, suffix: str):
 
 
 def _split_counts(spark: SparkSession, tables: dict[str, DataFrame], splits: dict[str, Split]) -> DataFrame:
-    parts = [
-        splits[t].deleted.agg(F.count(F.lit(1)).alias("rows_deleted")).crossJoin(
-            splits[t].kept.agg(F.count(F.lit(1)).alias("rows_kept"))
-        ).select(F.lit(t).alias("table_name"), "rows_deleted", "rows_kept")
-        for t in splits
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    deleted = row_counts({t: s.deleted for t, s in splits.items()})
+    kept = row_counts({t: s.kept for t, s in splits.items()})
+    rows = [(t, deleted[t], kept[t]) for t in splits]
+    return spark.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_kept bigint")
 
 
 def purge_account(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFFIX) -> DataFrame:
@@ -332,10 +332,8 @@ def purge_residue_check(spark: SparkSession, tables_dir: str, suffix: str = SAMP
         .select("key", F.lit("account_changes").alias("table_name")),
     ]
     left = reduce(DataFrame.unionByName, per).groupBy("key", "table_name").agg(F.count(F.lit(1)).alias("rows_left"))
-    names = spark.createDataFrame(
-        [("accounts",), ("logins",), ("service_nodes",), ("invoices",), ("account_changes",)], "table_name string"
-    )
-    grid = purged.distinct().crossJoin(F.broadcast(names))
+    names = ("accounts", "logins", "service_nodes", "invoices", "account_changes")
+    grid = purged.distinct().select("key", F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"))
     return grid.join(left, ["key", "table_name"], "left").select(
         "key", "table_name", F.coalesce(F.col("rows_left"), F.lit(0)).cast("bigint").alias("rows_left")
     )

@@ -46,10 +46,11 @@ def multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     cols = a.columns
     ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("count_a"))
     cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("count_b"))
-    cond = reduce(lambda x, y: x & y, [ca[c].eqNullSafe(cb[c]) for c in cols])
+    cb = cb.select(*[F.col(c).alias(f"__b_{c}") for c in cols], "count_b")
+    cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in cols])
     joined = ca.join(cb, cond, "full_outer")
     return joined.select(
-        *[F.coalesce(ca[c], cb[c]).alias(c) for c in cols],
+        *[F.coalesce(F.col(c), F.col(f"__b_{c}")).alias(c) for c in cols],
         F.coalesce("count_a", F.lit(0)).alias("count_a"),
         F.coalesce("count_b", F.lit(0)).alias("count_b"),
     ).where(F.col("count_a") != F.col("count_b"))

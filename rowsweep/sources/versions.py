@@ -118,9 +118,15 @@ def read_version(spark: SparkSession, store: str, version: str) -> dict[str, Dat
 
 
 def read_current(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    """The tables a reader of ``store`` sees now."""
-    version = current_version(spark, store)
-    return {} if version is None else read_version(spark, store, version)
+    """The tables a reader of ``store`` sees now: each at its newest committed version.
+
+    Tables committed together were recorded in one log append, so a reader
+    sees all of them or none.
+    """
+    log = read_log(spark, store)
+    latest = log.groupBy("table_name").agg(F.max(F.struct("committed_at", "version")).alias("m"))
+    rows = latest.select("table_name", F.col("m.version").alias("version")).collect()
+    return {r["table_name"]: spark.read.parquet(f"{store}/{r['version']}/{r['table_name']}") for r in rows}
 
 
 def snapshot_label(at: dt.datetime) -> str:

@@ -4,11 +4,13 @@
 kept ones; together they are the input as a multiset, since a NULL key never
 matches and so stays on the kept side.
 
-Key sets are materialised once (they are reused by several tables) and
-counted.  The count is the size check for broadcasting: a key set up to
-``rowsweep.broadcast.maxKeys`` rows is broadcast, so the large side of the
-join is never shuffled; a larger one is joined by sort-merge, where adaptive
-execution splits skewed partitions.
+Key sets are cached when first computed, because several tables reuse
+them.  Their size is checked at run time: adaptive query execution measures
+the key set's shuffle output and turns the join into a broadcast join when
+it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger key
+set stays a sort-merge join, where adaptive execution splits skewed
+partitions.  A caller that has counted a key set (``sized``) may force the
+broadcast up to ``rowsweep.broadcast.maxKeys`` rows.
 """
 
 from __future__ import annotations
@@ -34,13 +36,20 @@ class Split:
 
 @dataclass
 class KeySet:
-    """A distinct, non-null, single-column (``key``) set with a known size."""
+    """A distinct, non-null, single-column (``key``) set, cached for reuse.
+
+    ``rows`` is known only for a counted set; then the set is broadcast when
+    that count allows, otherwise the join strategy is left to adaptive
+    execution's run-time size check.
+    """
 
     df: DataFrame
-    rows: int
+    rows: int | None = None
 
     def side(self) -> DataFrame:
-        """The key set as a join side: broadcast only when its size allows."""
+        """The key set as a join side."""
+        if self.rows is None:
+            return self.df
         spark = self.df.sparkSession
         limit = int(spark.conf.get(BROADCAST_MAX_KEYS_CONF, str(DEFAULT_BROADCAST_MAX_KEYS)))
         return F.broadcast(self.df) if self.rows <= limit else self.df
@@ -56,7 +65,12 @@ def keys_of(df: DataFrame, expr: Column | str) -> DataFrame:
 
 
 def materialize(keys: DataFrame) -> KeySet:
-    """Persist a key frame and count it, so it is computed once and sized."""
+    """Cache a key frame so every table that uses it computes it once."""
+    return KeySet(keys.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def sized(keys: DataFrame) -> KeySet:
+    """Cache and count a key frame, so joins may broadcast it by its count."""
     keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
     return KeySet(keys, keys.count())
 
@@ -103,8 +117,7 @@ def tagged_keys(keys_by_tag: dict[str, DataFrame]) -> KeySet:
     """Pairs ``(tag, key)`` for a reference column whose meaning depends on a tag."""
     parts = [k.select(F.lit(tag).alias("tag"), F.col("key")) for tag, k in keys_by_tag.items()]
     frame = reduce(DataFrame.unionByName, parts).where(F.col("key").isNotNull()).distinct()
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    return KeySet(frame, frame.count())
+    return KeySet(frame.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def split_polymorphic(df: DataFrame, ref_col: str, tag_col: str, pairs: KeySet) -> Split:

@@ -21,10 +21,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsweep.session import cut_lineage
+from rowsweep.session import cut_lineage, keep
 
 ROOT, BROKEN, BLOCKED, CYCLE = "root", "broken", "blocked", "cycle"
 
+# Rounds between checkpoints.  Each round's state is cached and counted in
+# one job, then written to the checkpoint folder from the cache.  A round's
+# plan refers to the previous state several times, so without a checkpoint
+# plans grow geometrically; checkpointing every round keeps them flat and
+# bounds what a lost executor must recompute to one round.
+CHECKPOINT_EVERY = 1
+
 
 def _sizes(df: DataFrame, pending) -> tuple[int, int]:
     """Rows of ``df`` and rows still matching ``pending``, in one job."""
@@ -60,7 +67,7 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, group_col: str | None
         F.when(F.col("a.term").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
         F.coalesce(F.col("a.term"), F.col("b.term")).alias("end"),
     )
-    state = cut_lineage(state)
+    state = keep(state)
     total, live = _sizes(state, F.col("end").isNull())
     bound = math.ceil(math.log2(max(total, 2))) + 2
     rounds = 0
@@ -76,9 +83,13 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, group_col: str | None
             F.when(moving, F.col("x.depth") + F.col("y.depth")).otherwise(F.col("x.depth")).alias("depth"),
             F.when(moving, F.col("y.end")).otherwise(F.col("x.end")).alias("end"),
         )
-        state = cut_lineage(nxt, previous=state)
-        _, live = _sizes(state, F.col("end").isNull())
+        nxt = keep(nxt)
+        _, live = _sizes(nxt, F.col("end").isNull())
         rounds += 1
+        if rounds % CHECKPOINT_EVERY == 0:
+            nxt = cut_lineage(nxt)
+        state.unpersist()
+        state = nxt
     cyc = F.col("end") == CYCLE
     return state.select(
         "id",
@@ -101,7 +112,9 @@ def functional_paths(nodes: DataFrame, id_col: str, next_col: str) -> tuple[Data
     ``cycle`` and ``length`` counts the nodes reached.
 
     Round k extends each unfinished start by the path of the node 2^k hops
-    ahead, so a chain of length L needs about log2(L) rounds.
+    ahead, so a chain of length L needs about log2(L) rounds.  Both the paths
+    found so far (kind ``p``) and each start's jump target (kind ``e``) live
+    in one state frame, so a round is computed and cached by a single job.
     """
     n = nodes.select(F.col(id_col).alias("start"), F.col(next_col).alias("nxt"))
     ids = n.select(F.col("start").alias("tid"))
@@ -113,20 +126,23 @@ def functional_paths(nodes: DataFrame, id_col: str, next_col: str) -> tuple[Data
         .alias("status"),
     )
     paths = n.select("start", F.col("start").alias("node"), F.lit(0).alias("hop"))
-    ends, paths = cut_lineage(ends), cut_lineage(paths)
-    step = 1
-    while _sizes(ends, F.col("status").isNull())[1] > 0:
-        old_ends, old_paths = ends, paths
-        live = ends.where(F.col("status").isNull())
+    state = keep(_as_state(paths, ends))
+    pending = (F.col("kind") == "e") & F.col("status").isNull()
+    _, live = _sizes(state, pending)
+    step, rounds = 1, 0
+    while live > 0:
+        paths = state.where(F.col("kind") == "p").select("start", "node", "hop")
+        ends = state.where(F.col("kind") == "e").select("start", "tgt", "status")
+        moving = ends.where(F.col("status").isNull())
         # A start whose next jump lands on a node it already reached is in a cycle.
-        looped = live.join(
+        looped = moving.join(
             paths.select(F.col("start").alias("s2"), F.col("node").alias("n2")),
             (F.col("start") == F.col("s2")) & (F.col("tgt") == F.col("n2")),
             "left_semi",
         ).select("start", F.lit(True).alias("looped"))
         ahead = ends.select(F.col("start").alias("t"), F.col("tgt").alias("t_tgt"), F.col("status").alias("t_status"))
         moved = (
-            live.join(ahead, F.col("tgt") == F.col("t"))
+            moving.join(ahead, F.col("tgt") == F.col("t"))
             .join(looped, "start", "left")
             .select(
                 "start",
@@ -134,13 +150,32 @@ def functional_paths(nodes: DataFrame, id_col: str, next_col: str) -> tuple[Data
                 F.when(F.col("looped").isNotNull(), F.lit(CYCLE)).otherwise(F.col("t_status")).alias("status"),
             )
         )
-        added = live.join(
+        added = moving.join(
             paths.select(F.col("start").alias("t"), "node", "hop"), F.col("tgt") == F.col("t")
         ).select("start", "node", (F.col("hop") + F.lit(step)).alias("hop"))
-        paths = paths.unionByName(added).groupBy("start", "node").agg(F.min("hop").alias("hop"))
-        ends = ends.where(F.col("status").isNotNull()).unionByName(moved)
-        ends, paths = cut_lineage(ends, previous=old_ends), cut_lineage(paths, previous=old_paths)
+        new_paths = paths.unionByName(added).groupBy("start", "node").agg(F.min("hop").alias("hop"))
+        new_ends = ends.where(F.col("status").isNotNull()).unionByName(moved)
+        nxt = keep(_as_state(new_paths, new_ends))
+        _, live = _sizes(nxt, pending)
+        rounds += 1
+        if rounds % CHECKPOINT_EVERY == 0:
+            nxt = cut_lineage(nxt)
+        state.unpersist()
+        state = nxt
         step *= 2
-    lengths = paths.groupBy("start").agg(F.count(F.lit(1)).alias("length"))
-    ends = ends.join(lengths, "start").select("start", F.col("status").alias("end"), F.col("length").cast("int"))
-    return paths.select("start", "node", F.col("hop").cast("int").alias("hop")), ends
+    paths = state.where(F.col("kind") == "p").select("start", "node", F.col("hop").cast("int").alias("hop"))
+    ends = state.where(F.col("kind") == "e").select("start", F.col("status").alias("end"))
+    lengths = paths.groupBy("start").agg(F.count(F.lit(1)).cast("int").alias("length"))
+    return paths, ends.join(lengths, "start")
+
+
+def _as_state(paths: DataFrame, ends: DataFrame) -> DataFrame:
+    return paths.select(
+        F.lit("p").alias("kind"), "start", "node", F.col("hop").cast("long").alias("hop"),
+        F.lit(None).cast("string").alias("tgt"), F.lit(None).cast("string").alias("status"),
+    ).unionByName(
+        ends.select(
+            F.lit("e").alias("kind"), "start", F.lit(None).cast("string").alias("node"),
+            F.lit(None).cast("long").alias("hop"), "tgt", "status",
+        )
+    )

@@ -221,8 +221,7 @@ def purge_customers(
     if refused is not None:
         bad = bad.unionByName(refused.select("key", "why"))
     bad = bad.groupBy("key").agg(F.min("why").alias("why"))
-    bad = bad.persist(StorageLevel.MEMORY_AND_DISK)
-    bad_keys = KeySet(bad, bad.count())
+    bad_keys = KeySet(bad.persist(StorageLevel.MEMORY_AND_DISK))
     held.append(bad_keys)
     valid = seeds.join(
         bad_keys.side().select(F.col("key").alias("bad_key")), seeds["key"] == F.col("bad_key"), "left_anti"

@@ -56,18 +56,21 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Materialise ``df`` to reliable storage and return it with a short plan.
 
-    Iterative walks call this every round so that a lost executor recomputes
-    one round, not the whole loop, and plans stay small.  The frame is cached
-    first so the checkpoint write does not compute it a second time; the
-    previous round's cache is released.
+    Iterative walks call this so that a lost executor recomputes a few
+    rounds, not the whole loop, and plans stay small.  ``df`` should already
+    be cached (``keep``), so the checkpoint write reads the cache instead of
+    computing the frame again; the previous round's cache is released.
     """
-    from pyspark import StorageLevel
-
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.unpersist()
+    out = keep(df.checkpoint(eager=True))
+    df.unpersist()
     if previous is not None:
         previous.unpersist()
     return out
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a frame that the next steps read more than once."""
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

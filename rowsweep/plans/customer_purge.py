@@ -48,6 +48,7 @@ from rowsweep.operators.split import (
     tagged_keys,
 )
 from rowsweep.operators.walk import ROOT, climb, functional_paths
+from rowsweep.session import run_together
 
 ADDRESS_COLS = ["fk_main_address_id", "fk_billing_address_id", "fk_shipping_address_id"]
 NAMESPACES = ("identity", "provisioning", "billing", "account")
@@ -212,7 +213,14 @@ def purge_customers(
     may be passed in when several purges run over the same input.
     """
     held: list[KeySet] = []
-    forest = forest if forest is not None else label_forest(tables["service_nodes"])
+    walks = {}
+    if forest is None:
+        walks["forest"] = lambda: label_forest(tables["service_nodes"])
+    if chains is None:
+        walks["chains"] = lambda: option_chains(tables["account_options"])
+    done = run_together(walks)
+    forest = done.get("forest", forest)
+    chains = done.get("chains", chains)
     seeds = seeds.select("key", "id")
     numbers = keys_of(seeds, "key")
     bad = numbers_missing_service(forest, numbers).select(

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,3 +76,28 @@ def keep(df: DataFrame) -> DataFrame:
     from pyspark import StorageLevel
 
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def run_together(tasks: dict[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run independent driver-side steps at once and return their results.
+
+    Each step submits its own Spark jobs; Spark schedules jobs from several
+    threads concurrently, so small independent jobs (one write per table,
+    two unrelated walks) overlap instead of queueing.  The first error is
+    raised after every step has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        results, error = {}, None
+        for k, fut in futures.items():
+            try:
+                results[k] = fut.result()
+            except Exception as exc:
+                error = error or exc
+    if error is not None:
+        raise error
+    return results

@@ -59,11 +59,11 @@ def read_log(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _write_versioned(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    paths = {}
-    for name, df in tables.items():
-        path = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
+    """Write every table under ``folder``; the writes run as concurrent jobs."""
+    from rowsweep.session import run_together
+
+    paths = {name: f"{folder}/{name}" for name in tables}
+    run_together({name: (lambda df=df, p=paths[name]: df.write.mode("errorifexists").parquet(p)) for name, df in tables.items()})
     return paths
 
 

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from rowsweep.session import cut_lineage
 
 
-def min_label_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(v, label)`` for every vertex of ``edges (a, b)``: label = min vertex of its component."""
+def min_label_components(edges: DataFrame) -> DataFrame:
+    """``(v, label)`` for every vertex of ``edges (a, b)``: label = min vertex of its component.
+
+    Labels only ever decrease, so the rounds end; there is no round limit
+    that could stop before every component has its minimum.
+    """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = cut_lineage(both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
     labels = both.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("v")
         ).agg(F.min("nl").alias("nl"))

@@ -170,6 +170,12 @@ def functional_paths(nodes: DataFrame, id_col: str, next_col: str) -> tuple[Data
 
 
 def _as_state(paths: DataFrame, ends: DataFrame) -> DataFrame:
+    """Paths and ends in one frame of at most ``spark.sql.shuffle.partitions`` partitions.
+
+    A union's partitions are those of its inputs added up, so without the
+    coalesce every round would multiply the task count of the next.
+    """
+    parts = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return paths.select(
         F.lit("p").alias("kind"), "start", "node", F.col("hop").cast("long").alias("hop"),
         F.lit(None).cast("string").alias("tgt"), F.lit(None).cast("string").alias("status"),
@@ -178,4 +184,4 @@ def _as_state(paths: DataFrame, ends: DataFrame) -> DataFrame:
             F.lit("e").alias("kind"), "start", F.lit(None).cast("string").alias("node"),
             F.lit(None).cast("long").alias("hop"), "tgt", "status",
         )
-    )
+    ).coalesce(parts)

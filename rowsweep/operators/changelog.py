@@ -79,26 +79,26 @@ def late_changes(changes: DataFrame, lateness_seconds: int) -> DataFrame:
     )
 
 
-def with_next_ts(changes: DataFrame, key: str = "account_id", bucket: Column | None = None) -> DataFrame:
+def with_next_ts(changes: DataFrame, key: str = "account_id") -> DataFrame:
     """Add ``next_ts``: the ts of the key's next change by ``(ts, seq)``.
 
     A window over a whole account would sort all of a hot account's changes
-    in one task.  Instead changes are numbered within (account, day), and
-    the last change of each day looks up the first change of the account's
-    next active day in a per-day table that holds one row per account and
-    day.  No group is larger than one account-day.
+    in one task.  Instead the changes are range-partitioned by ``(key, ts,
+    seq)``, so a large account spans several partitions; each partition
+    finds the next change within its part of an account, and the last row
+    of a part looks up the first change of the account's next part in a
+    small table with one row per (account, partition).
     """
-    bucket = bucket if bucket is not None else F.to_date("ts")
-    c = changes.withColumn("__b", bucket)
-    in_day = Window.partitionBy(key, "__b").orderBy("ts", "seq")
-    c = c.withColumn("__next", F.lead("ts").over(in_day))
-    days = c.groupBy(key, "__b").agg(F.min(F.struct("ts", "seq")).alias("__first"))
-    by_day = Window.partitionBy(key).orderBy("__b")
-    days = days.select(key, "__b", F.lead(F.col("__first.ts")).over(by_day).alias("__next_day_ts"))
+    c = changes.repartitionByRange(key, "ts", "seq").withColumn("__part", F.spark_partition_id())
+    in_part = Window.partitionBy(key, "__part").orderBy("ts", "seq")
+    c = c.withColumn("__next", F.lead("ts").over(in_part))
+    parts = c.groupBy(key, "__part").agg(F.min(F.struct("ts", "seq")).alias("__first"))
+    following = Window.partitionBy(key).orderBy("__part")
+    parts = parts.select(key, "__part", F.lead(F.col("__first.ts")).over(following).alias("__next_part_ts"))
     return (
-        c.join(days, [key, "__b"], "left")
-        .withColumn("next_ts", F.coalesce("__next", "__next_day_ts"))
-        .drop("__b", "__next", "__next_day_ts")
+        c.join(parts, [key, "__part"], "left")
+        .withColumn("next_ts", F.coalesce("__next", "__next_part_ts"))
+        .drop("__part", "__next", "__next_part_ts")
     )
 
 

@@ -189,3 +189,38 @@ def test_schema_mismatch_is_rejected_by_name(spark):
     with pytest.raises(SchemaMismatch) as err:
         conform("shop_items", df)
     assert "shop_items" in str(err.value) and "fk_shop_id" in str(err.value)
+
+
+def test_next_change_across_partitions_of_a_hot_account(spark):
+    # One account holds most of the log, spread over several range partitions.
+    base = dt.datetime(2026, 1, 1)
+    data = [("hot", base + dt.timedelta(minutes=7 * i), i) for i in range(900)]
+    data += [(f"a{k}", base + dt.timedelta(hours=k, minutes=j), 1000 + 10 * k + j) for k in range(30) for j in range(3)]
+    changes = spark.createDataFrame(data, "account_id string, ts timestamp_ntz, seq long").repartition(5)
+    got = {r["seq"]: r["next_ts"] for r in cl.with_next_ts(changes).collect()}
+    by_account = {}
+    for acc, ts, seq in data:
+        by_account.setdefault(acc, []).append((ts, seq))
+    want = {}
+    for items in by_account.values():
+        items.sort()
+        for (ts, seq), nxt in zip(items, items[1:] + [(None, None)]):
+            want[seq] = nxt[0]
+    assert got == want
+
+
+def test_positions_of_a_hot_group_follow_its_maximum(spark):
+    # Shop "big" receives most new links; they span several range partitions.
+    from rowsweep.operators.merge import append_positions
+
+    tops = spark.createDataFrame([("big", 7), ("small", 0)], "shop string, max_position int")
+    new = [("big", f"i{n:04d}") for n in range(700)] + [("small", f"s{n}") for n in range(5)] + [("nowhere", "z1")]
+    frame = spark.createDataFrame(new, "shop string, item string").repartition(6)
+    got = {(r["shop"], r["item"]): r["order_by"] for r in append_positions(tops, "shop", frame, "item", "order_by").collect()}
+    start = {"big": 7, "small": 0, "nowhere": 0}
+    want = {}
+    for shop in start:
+        items = sorted(i for s, i in new if s == shop)
+        for k, item in enumerate(items, 1):
+            want[(shop, item)] = start[shop] + k
+    assert got == want

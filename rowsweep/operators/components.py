@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsweep.session import cut_lineage
+from rowsweep.session import stored
 
 
 def min_label_components(edges: DataFrame) -> DataFrame:
@@ -22,9 +22,9 @@ def min_label_components(edges: DataFrame) -> DataFrame:
     that could stop before every component has its minimum.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
+    both = stored(both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct(), "components")
     labels = both.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    labels = cut_lineage(labels)
+    labels = stored(labels, "components")
     while True:
         offered = both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("v")
@@ -33,12 +33,10 @@ def min_label_components(edges: DataFrame) -> DataFrame:
         hop = step.alias("s").join(
             step.select(F.col("v").alias("lv"), F.col("label").alias("ll")), F.col("s.label") == F.col("lv"), "left"
         ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        new = cut_lineage(hop)
+        new = stored(hop, "components")
         changed = new.join(labels.select("v", F.col("label").alias("old")), "v").where(F.col("label") != F.col("old"))
         n = changed.limit(1).count()
-        labels.unpersist()
         labels = new
         if n == 0:
             break
-    both.unpersist()
     return labels

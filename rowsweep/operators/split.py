@@ -4,12 +4,17 @@
 kept ones; together they are the input as a multiset, since a NULL key never
 matches and so stays on the kept side.
 
-Key sets are cached when first computed, because several tables reuse
-them.  Their size is checked at run time: adaptive query execution measures
-the key set's shuffle output and turns the join into a broadcast join when
-it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger key
-set stays a sort-merge join, where adaptive execution splits skewed
-partitions.  A caller that has counted a key set (``sized``) may force the
+Key sets are written as Parquet tables under the session's work folder
+when first computed, because several tables reuse them: every plan that
+reads a key set then starts from a short scan instead of repeating its
+derivation, a lost executor recomputes nothing before it, and the planner
+knows the set's size from its files.
+
+Join strategies follow that size: the planner broadcasts a key set whose
+files are below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution does the same at run time below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger key set stays a
+sort-merge join, where adaptive execution splits skewed partitions.  A caller that has counted a key set (``sized``) may force the
 broadcast up to ``rowsweep.broadcast.maxKeys`` rows.
 """
 
@@ -18,10 +23,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsweep.session import stored
+
 BROADCAST_MAX_KEYS_CONF = "rowsweep.broadcast.maxKeys"
 DEFAULT_BROADCAST_MAX_KEYS = 1_000_000
 
@@ -36,7 +42,7 @@ class Split:
 
 @dataclass
 class KeySet:
-    """A distinct, non-null, single-column (``key``) set, cached for reuse.
+    """A distinct, non-null, single-column (``key``) set, stored for reuse.
 
     ``rows`` is known only for a counted set; then the set is broadcast when
     that count allows, otherwise the join strategy is left to adaptive
@@ -65,13 +71,13 @@ def keys_of(df: DataFrame, expr: Column | str) -> DataFrame:
 
 
 def materialize(keys: DataFrame) -> KeySet:
-    """Cache a key frame so every table that uses it computes it once."""
-    return KeySet(keys.persist(StorageLevel.MEMORY_AND_DISK))
+    """Store a key frame so every table that uses it computes it once."""
+    return KeySet(stored(keys, "keys"))
 
 
 def sized(keys: DataFrame) -> KeySet:
-    """Cache and count a key frame, so joins may broadcast it by its count."""
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    """Store and count a key frame, so joins may broadcast it by its count."""
+    keys = stored(keys, "keys")
     return KeySet(keys, keys.count())
 
 
@@ -117,7 +123,7 @@ def tagged_keys(keys_by_tag: dict[str, DataFrame]) -> KeySet:
     """Pairs ``(tag, key)`` for a reference column whose meaning depends on a tag."""
     parts = [k.select(F.lit(tag).alias("tag"), F.col("key")) for tag, k in keys_by_tag.items()]
     frame = reduce(DataFrame.unionByName, parts).where(F.col("key").isNotNull()).distinct()
-    return KeySet(frame.persist(StorageLevel.MEMORY_AND_DISK))
+    return KeySet(stored(frame, "keys"))
 
 
 def split_polymorphic(df: DataFrame, ref_col: str, tag_col: str, pairs: KeySet) -> Split:

@@ -5,8 +5,8 @@ or the next row of a chain), so walks are deterministic.  Instead of one
 join per level (a deep chain of 40 levels would take 40 rounds) both walks
 use pointer jumping: each round a node's pointer is replaced by its
 pointer's pointer, doubling the distance covered.  A round is one join of
-the state with itself, and its result is checkpointed to reliable storage,
-so lineage stays short and a lost executor costs one round.
+the state with itself, and its result is written as a table under the work
+folder, so lineage stays short and a lost executor costs one round.
 
 ``climb`` labels every node with where its upward walk ends; it is linear in
 the number of nodes per round.  ``functional_paths`` enumerates every node
@@ -21,16 +21,20 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsweep.session import cut_lineage, keep
+from rowsweep.session import stored
 
 ROOT, BROKEN, BLOCKED, CYCLE = "root", "broken", "blocked", "cycle"
 
-# Rounds between checkpoints.  Each round's state is cached and counted in
-# one job, then written to the checkpoint folder from the cache.  A round's
-# plan refers to the previous state several times, so without a checkpoint
-# plans grow geometrically; checkpointing every round keeps them flat and
-# bounds what a lost executor must recompute to one round.
-CHECKPOINT_EVERY = 1
+
+def _round(df: DataFrame) -> DataFrame:
+    """Store one round's state; the next round reads it from its files.
+
+    A round's plan refers to the previous state several times, so without
+    storing every round plans would grow geometrically.  Each round costs
+    one job that computes and writes the state, and one small job that
+    counts its unfinished rows.
+    """
+    return stored(df, "walk")
 
 
 def _sizes(df: DataFrame, pending) -> tuple[int, int]:
@@ -67,7 +71,7 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, group_col: str | None
         F.when(F.col("a.term").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
         F.coalesce(F.col("a.term"), F.col("b.term")).alias("end"),
     )
-    state = keep(state)
+    state = _round(state)
     total, live = _sizes(state, F.col("end").isNull())
     bound = math.ceil(math.log2(max(total, 2))) + 2
     rounds = 0
@@ -83,13 +87,9 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, group_col: str | None
             F.when(moving, F.col("x.depth") + F.col("y.depth")).otherwise(F.col("x.depth")).alias("depth"),
             F.when(moving, F.col("y.end")).otherwise(F.col("x.end")).alias("end"),
         )
-        nxt = keep(nxt)
-        _, live = _sizes(nxt, F.col("end").isNull())
+        state = _round(nxt)
+        _, live = _sizes(state, F.col("end").isNull())
         rounds += 1
-        if rounds % CHECKPOINT_EVERY == 0:
-            nxt = cut_lineage(nxt)
-        state.unpersist()
-        state = nxt
     cyc = F.col("end") == CYCLE
     return state.select(
         "id",
@@ -114,7 +114,7 @@ def functional_paths(nodes: DataFrame, id_col: str, next_col: str) -> tuple[Data
     Round k extends each unfinished start by the path of the node 2^k hops
     ahead, so a chain of length L needs about log2(L) rounds.  Both the paths
     found so far (kind ``p``) and each start's jump target (kind ``e``) live
-    in one state frame, so a round is computed and cached by a single job.
+    in one state frame, so a round is computed and written by a single job.
     """
     n = nodes.select(F.col(id_col).alias("start"), F.col(next_col).alias("nxt"))
     ids = n.select(F.col("start").alias("tid"))
@@ -126,10 +126,10 @@ def functional_paths(nodes: DataFrame, id_col: str, next_col: str) -> tuple[Data
         .alias("status"),
     )
     paths = n.select("start", F.col("start").alias("node"), F.lit(0).alias("hop"))
-    state = keep(_as_state(paths, ends))
+    state = _round(_as_state(paths, ends))
     pending = (F.col("kind") == "e") & F.col("status").isNull()
     _, live = _sizes(state, pending)
-    step, rounds = 1, 0
+    step = 1
     while live > 0:
         paths = state.where(F.col("kind") == "p").select("start", "node", "hop")
         ends = state.where(F.col("kind") == "e").select("start", "tgt", "status")
@@ -155,13 +155,8 @@ def functional_paths(nodes: DataFrame, id_col: str, next_col: str) -> tuple[Data
         ).select("start", "node", (F.col("hop") + F.lit(step)).alias("hop"))
         new_paths = paths.unionByName(added).groupBy("start", "node").agg(F.min("hop").alias("hop"))
         new_ends = ends.where(F.col("status").isNotNull()).unionByName(moved)
-        nxt = keep(_as_state(new_paths, new_ends))
-        _, live = _sizes(nxt, pending)
-        rounds += 1
-        if rounds % CHECKPOINT_EVERY == 0:
-            nxt = cut_lineage(nxt)
-        state.unpersist()
-        state = nxt
+        state = _round(_as_state(new_paths, new_ends))
+        _, live = _sizes(state, pending)
         step *= 2
     paths = state.where(F.col("kind") == "p").select("start", "node", F.col("hop").cast("int").alias("hop"))
     ends = state.where(F.col("kind") == "e").select("start", F.col("status").alias("end"))

@@ -30,7 +30,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +47,7 @@ from rowsweep.operators.split import (
     tagged_keys,
 )
 from rowsweep.operators.walk import ROOT, climb, functional_paths
-from rowsweep.session import run_together
+from rowsweep.session import run_together, stored
 
 ADDRESS_COLS = ["fk_main_address_id", "fk_billing_address_id", "fk_shipping_address_id"]
 NAMESPACES = ("identity", "provisioning", "billing", "account")
@@ -229,12 +228,12 @@ def purge_customers(
     if refused is not None:
         bad = bad.unionByName(refused.select("key", "why"))
     bad = bad.groupBy("key").agg(F.min("why").alias("why"))
-    bad_keys = KeySet(bad.persist(StorageLevel.MEMORY_AND_DISK))
+    bad_keys = KeySet(stored(bad))
     held.append(bad_keys)
     valid = seeds.join(
         bad_keys.side().select(F.col("key").alias("bad_key")), seeds["key"] == F.col("bad_key"), "left_anti"
     )
-    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    valid = stored(valid)
 
     acc_ids = key_set(valid, "id")
     owner_numbers = key_set(valid, "key")
@@ -309,7 +308,7 @@ def resolve_numbers(accounts: DataFrame, numbers: DataFrame) -> tuple[DataFrame,
     from rowsweep.plans.seeds import select_by_key
 
     resolved = select_by_key(accounts, "name", "id", numbers)
-    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = stored(resolved)
     seeds = resolved.select("key", "id")
     refused = resolved.where(F.col("ambiguous")).select(
         "key", F.lit("account number is held by several accounts").alias("why")

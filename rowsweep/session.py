@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and iteration checkpoints.
+"""Session helpers: the shared work folder, stored stages and concurrent steps.
 
 Jobs that write (published table versions, snapshots, streams' state)
 place their output under a work folder.  On a cluster that folder must be
@@ -55,27 +55,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Materialise ``df`` to reliable storage and return it with a short plan.
+def stored(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the work folder and read it back.
 
-    Iterative walks call this so that a lost executor recomputes a few
-    rounds, not the whole loop, and plans stay small.  ``df`` should already
-    be cached (``keep``), so the checkpoint write reads the cache instead of
-    computing the frame again; the previous round's cache is released.
+    The returned frame's plan is a file scan: it is short however long the
+    derivation was, a lost executor recomputes nothing before it, and the
+    planner knows its size from the files.  Iterative jobs store each
+    round's state this way, and key sets that several tables reuse.
     """
-    checkpoint_root(df.sparkSession)
-    out = keep(df.checkpoint(eager=True))
-    df.unpersist()
-    if previous is not None:
-        previous.unpersist()
-    return out
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a frame that the next steps read more than once."""
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_together(tasks: dict[str, Callable[[], Any]]) -> dict[str, Any]:

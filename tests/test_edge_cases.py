@@ -224,3 +224,18 @@ def test_positions_of_a_hot_group_follow_its_maximum(spark):
         for k, item in enumerate(items, 1):
             want[(shop, item)] = start[shop] + k
     assert got == want
+
+
+def test_walk_rounds_and_key_sets_go_to_the_configured_work_folder(spark, tmp_path):
+    work = tmp_path / "shared"
+    spark.conf.set("rowsweep.work.dir", str(work))
+    try:
+        nodes = spark.createDataFrame([("a", None), ("b", "a"), ("c", "b")], "lid string, parent_id string")
+        depths = {r["id"]: r["depth"] for r in climb(nodes, "lid", "parent_id").collect()}
+        keys = materialize(nodes.select(F.col("lid").alias("key")))
+        assert sorted(r["key"] for r in keys.df.collect()) == ["a", "b", "c"]
+    finally:
+        spark.conf.unset("rowsweep.work.dir")
+    assert depths == {"a": 0, "b": 1, "c": 2}
+    made = sorted(p.name.split("-")[0] for p in work.iterdir())
+    assert "walk" in made and "keys" in made

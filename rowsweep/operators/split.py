@@ -45,8 +45,8 @@ class KeySet:
     """A distinct, non-null, single-column (``key``) set, stored for reuse.
 
     ``rows`` is known only for a counted set; then the set is broadcast when
-    that count allows, otherwise the join strategy is left to adaptive
-    execution's run-time size check.
+    that count allows.  Otherwise the planner decides from the size of the
+    set's files, and adaptive execution from its measured shuffle output.
     """
 
     df: DataFrame
@@ -61,6 +61,7 @@ class KeySet:
         return F.broadcast(self.df) if self.rows <= limit else self.df
 
     def release(self) -> None:
+        """Drop any cached copy; the stored files stay with the run's work folder."""
         self.df.unpersist()
 
 

@@ -19,10 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers at most, about 250 MB; then it starts anew.
-REMEMBERED_WORDS = 1_500_000
+#: Words that a worker remembers at most, about 100 MB; then it starts anew.
+REMEMBERED_WORDS = 600_000
 #: Texts that are encoded at once, whatever the size of Spark's batches.
-PART_ROWS, PART_BYTES = 4000, 16 << 20
+PART_ROWS, PART_BYTES = 4000, 8 << 20
 #: Lower-case Latin letters that stay as they are when a text is normalised, and one mark after them.
 _PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,]?)")
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from rowsweep.llm.range_coder import decode, encode
 from rowsweep.llm.token_ids import default_vocabulary, document_ids, in_parts
-from rowsweep.session import fresh_dir
+from rowsweep.session import fresh_dir, stored
 
 END_ID = 1
 #: Tokens from which a block is closed; it ends with the part of the input that reaches them.
@@ -81,6 +81,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("part", "block", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("block_start"))
     starts = starts.join(part_starts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("before"))
+    starts = stored(starts, "tokens")  # now its size is known, and a small one needs no shuffle of the documents
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

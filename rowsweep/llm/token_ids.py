@@ -8,11 +8,12 @@ before reach the tokenizer, and the ids of all texts are gathered at once.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ REMEMBERED_WORDS = 600_000
 #: Texts that are encoded at once, whatever the size of Spark's batches.
 PART_ROWS, PART_BYTES = 4000, 8 << 20
 #: Lower-case Latin letters that stay as they are when a text is normalised, and one mark after them.
-_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,]?)")
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+[.,]?$"
 
 
 def default_vocabulary() -> str:
@@ -32,11 +33,17 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> str:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in printable]
-    return {b: 256 + i for i, b in enumerate(others)}
+    printable = {*range(32, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable or b == 32]
+    return "".join(chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256))
+
+
+def _gather(ids: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``ids[first[0]:first[0] + sizes[0]]``, then the next stretch, and so on."""
+    before = np.cumsum(sizes) - sizes
+    return ids[np.repeat(first - before, sizes) + np.arange(sizes.sum())]
 
 
 class WordTokenizer:
@@ -58,26 +65,42 @@ class WordTokenizer:
         self.codes: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words."""
-        parts = [_PLAIN_WORD.fullmatch(w) for w in words]
-        stems = sorted({m[1] for m in parts if m})
-        shown = " ".join(stems).encode().decode("latin-1").translate(self.letters | {32: 32})
-        ids = np.array(self.plain.encode(shown, add_special_tokens=False).ids, np.uint32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        stem_ids = dict(zip(stems, np.split(ids, ends[:-1]))) if stems else {}
-        marks = {mark: np.array(self.whole.encode(mark).ids, np.uint32) for mark in ("", ".", ",")}
-        odd = iter(self.whole.encode_batch_fast([w for w, m in zip(words, parts) if not m], add_special_tokens=False))
-        found = []
-        for m in parts:
-            if m:
-                found += (stem_ids[m[1]], marks[m[2]])
-            else:
-                found += (np.array(next(odd).ids, np.uint32), marks[""])
-        sizes = np.fromiter(map(len, found), np.int64, len(found)).reshape(-1, 2).sum(1)
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+    def _learn(self, words: pa.Array) -> None:
+        """Remember the ids of new words: of their letters and mark if they are plain, else as they are."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.utf8_rtrim(words.filter(plain), ".,").dictionary_encode()
+        joined = " ".join(stems.dictionary.to_numpy(zero_copy_only=False))
+        shown = codecs.charmap_decode(joined.encode(), "strict", self.letters)[0]
+        ids = np.array(self.plain.encode_batch_fast([shown], add_special_tokens=False)[0].ids, np.uint32)
+        stem_sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        odd = words.filter(pc.invert(plain)).to_pylist()
+        others = [e.ids for e in self.whole.encode_batch_fast(["", ".", ",", *odd], add_special_tokens=False)]
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.uint32)])
+        sizes = np.concatenate([stem_sizes, np.fromiter(map(len, others), np.int64)])
+        # Each word is two stretches of ids, the second one for its mark.
+        nothing, is_plain = len(stem_sizes), plain.to_numpy(zero_copy_only=False)
+        half = np.full((len(words), 2), nothing)
+        half[is_plain, 0] = stems.indices.to_numpy(zero_copy_only=False)
+        half[~is_plain, 0] = nothing + 3 + np.arange(len(odd))
+        for i, mark in enumerate(".,"):
+            half[is_plain & pc.ends_with(words, mark).to_numpy(zero_copy_only=False), 1] = nothing + 1 + i
+        found = _gather(ids, (np.cumsum(sizes) - sizes)[half.ravel()], sizes[half.ravel()])
+        self.ids = np.concatenate([self.ids, found])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes[half].sum(1))])
+
+    def _codes(self, words: pa.Array) -> np.ndarray:
+        """The number of each of these distinct words, new ones included."""
+        names = words.to_numpy(zero_copy_only=False)
+        known = np.fromiter((self.codes.get(w, -1) for w in names), np.int64, len(names))
+        new = known < 0
+        if len(self.codes) + new.sum() > max(REMEMBERED_WORDS, len(names)):
+            self._forget()
+            new[:] = True
+        if new.any():
+            known[new] = len(self.codes) + np.arange(new.sum())
+            self._learn(words.filter(pa.array(new)))
+            self.codes.update(zip(names[new], known[new].tolist()))
+        return known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: text i has ``ids[bounds[i]:bounds[i + 1]]``; a null text has none."""
@@ -88,21 +111,12 @@ class WordTokenizer:
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(texts)
         numbered = split.flatten().dictionary_encode()
-        words = numbered.dictionary.to_pylist()
-        new = [w for w in words if w not in self.codes]
-        if len(self.codes) + len(new) > REMEMBERED_WORDS:
-            self._forget()
-            new = words
-        if new:
-            self._learn(new)
-        code = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-        code = code[numbered.indices.to_numpy(zero_copy_only=False)] if len(words) else np.zeros(0, np.int64)
+        code = self._codes(numbered.dictionary)[numbered.indices.to_numpy(zero_copy_only=False)]
         first = self.starts[code]
         sizes = self.starts[code + 1] - first
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
         bounds = split.offsets.to_numpy(zero_copy_only=False)
-        return ids, ends[bounds - bounds[0]]
+        return _gather(self.ids, first, sizes), ends[bounds - bounds[0]]
 
 
 @lru_cache(maxsize=2)

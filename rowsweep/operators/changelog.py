@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsweep.functions.keys import op_kind
+from rowsweep.session import stored
 
 DELETE = "delete"
 
@@ -57,6 +58,16 @@ def replay(base: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(applied)
 
 
+def replay_rows(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Whole account rows after the log: ``name`` and ``status`` are the log's, other columns stay.
+
+    An account that only the log knows has nulls in them.
+    """
+    states = replay(accounts, changes).select(F.col("id"), F.col("name"), F.col("status"))
+    rest = accounts.drop("name", "status").withColumnRenamed("id", "__id")
+    return states.join(rest, F.col("id") == F.col("__id"), "left").select(*accounts.columns)
+
+
 def state_as_of(changes: DataFrame, moment: Column) -> DataFrame:
     """Each account's state after the changes with ``ts`` at or before ``moment``."""
     w = winners(changes.where(F.col("ts") <= moment))
@@ -73,8 +84,7 @@ def late_changes(changes: DataFrame, lateness_seconds: int) -> DataFrame:
     """Distinct changes that arrived more than ``lateness_seconds`` after ``ts``."""
     delay = micros_between(F.col("ts"), F.col("ingested_at"))
     return (
-        dedup_changes(changes)
-        .where(delay > F.lit(lateness_seconds * 1_000_000))
+        dedup_changes(changes.where(delay > F.lit(lateness_seconds * 1_000_000)))
         .select("seq", "account_id", "ts", F.floor(delay / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
     )
 
@@ -87,9 +97,10 @@ def with_next_ts(changes: DataFrame, key: str = "account_id") -> DataFrame:
     seq)``, so a large account spans several partitions; each partition
     finds the next change within its part of an account, and the last row
     of a part looks up the first change of the account's next part in a
-    small table with one row per (account, partition).
+    small table with one row per (account, partition).  The ranged rows are
+    stored first, so that both branches see the same partitions.
     """
-    c = changes.repartitionByRange(key, "ts", "seq").withColumn("__part", F.spark_partition_id())
+    c = stored(changes.repartitionByRange(key, "ts", "seq").withColumn("__part", F.spark_partition_id()), "intervals")
     in_part = Window.partitionBy(key, "__part").orderBy("ts", "seq")
     c = c.withColumn("__next", F.lead("ts").over(in_part))
     parts = c.groupBy(key, "__part").agg(F.min(F.struct("ts", "seq")).alias("__first"))

@@ -14,8 +14,7 @@ Join strategies follow that size: the planner broadcasts a key set whose
 files are below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
 execution does the same at run time below
 ``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger key set stays a
-sort-merge join, where adaptive execution splits skewed partitions.  A caller that has counted a key set (``sized``) may force the
-broadcast up to ``rowsweep.broadcast.maxKeys`` rows.
+sort-merge join, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -28,9 +27,6 @@ from pyspark.sql import functions as F
 
 from rowsweep.session import stored
 
-BROADCAST_MAX_KEYS_CONF = "rowsweep.broadcast.maxKeys"
-DEFAULT_BROADCAST_MAX_KEYS = 1_000_000
-
 
 @dataclass
 class Split:
@@ -44,25 +40,15 @@ class Split:
 class KeySet:
     """A distinct, non-null, single-column (``key``) set, stored for reuse.
 
-    ``rows`` is known only for a counted set; then the set is broadcast when
-    that count allows.  Otherwise the planner decides from the size of the
-    set's files, and adaptive execution from its measured shuffle output.
+    The planner decides on a broadcast from the size of the set's files, and
+    adaptive execution from its measured shuffle output.
     """
 
     df: DataFrame
-    rows: int | None = None
 
     def side(self) -> DataFrame:
         """The key set as a join side."""
-        if self.rows is None:
-            return self.df
-        spark = self.df.sparkSession
-        limit = int(spark.conf.get(BROADCAST_MAX_KEYS_CONF, str(DEFAULT_BROADCAST_MAX_KEYS)))
-        return F.broadcast(self.df) if self.rows <= limit else self.df
-
-    def release(self) -> None:
-        """Drop any cached copy; the stored files stay with the run's work folder."""
-        self.df.unpersist()
+        return self.df
 
 
 def keys_of(df: DataFrame, expr: Column | str) -> DataFrame:
@@ -76,12 +62,6 @@ def materialize(keys: DataFrame) -> KeySet:
     return KeySet(stored(keys, "keys"))
 
 
-def sized(keys: DataFrame) -> KeySet:
-    """Store and count a key frame, so joins may broadcast it by its count."""
-    keys = stored(keys, "keys")
-    return KeySet(keys, keys.count())
-
-
 def key_set(df: DataFrame, expr: Column | str) -> KeySet:
     return materialize(keys_of(df, expr))
 

@@ -68,7 +68,7 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, group_col: str | None
     state = a.join(b, (F.col("a.parent") == F.col("b.id")) & F.col("a.term").isNull(), "left").select(
         F.col("a.id").alias("id"),
         F.when(F.col("a.term").isNotNull(), F.col("a.id")).otherwise(F.col("a.parent")).alias("cur"),
-        F.when(F.col("a.term").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
+        F.when(F.col("a.term").isNotNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("depth"),
         F.coalesce(F.col("a.term"), F.col("b.term")).alias("end"),
     )
     state = _round(state)
@@ -79,15 +79,15 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, group_col: str | None
         if rounds >= bound:
             state = state.withColumn("end", F.coalesce(F.col("end"), F.lit(CYCLE)))
             break
-        x, y = state.alias("x"), state.alias("y")
-        moving = F.col("x.end").isNull()
-        nxt = x.join(y, (F.col("x.cur") == F.col("y.id")) & moving, "left").select(
+        # Finished nodes keep their row; only moving ones are joined again.
+        x, y = state.where(F.col("end").isNull()).alias("x"), state.alias("y")
+        moved = x.join(y, F.col("x.cur") == F.col("y.id")).select(
             F.col("x.id").alias("id"),
-            F.when(moving, F.col("y.cur")).otherwise(F.col("x.cur")).alias("cur"),
-            F.when(moving, F.col("x.depth") + F.col("y.depth")).otherwise(F.col("x.depth")).alias("depth"),
-            F.when(moving, F.col("y.end")).otherwise(F.col("x.end")).alias("end"),
+            F.col("y.cur").alias("cur"),
+            (F.col("x.depth") + F.col("y.depth")).alias("depth"),
+            F.col("y.end").alias("end"),
         )
-        state = _round(nxt)
+        state = _round(state.where(F.col("end").isNotNull()).unionByName(moved))
         _, live = _sizes(state, F.col("end").isNull())
         rounds += 1
     cyc = F.col("end") == CYCLE
@@ -99,6 +99,26 @@ def climb(nodes: DataFrame, id_col: str, parent_col: str, group_col: str | None
     )
 
 
+def reachable(nodes: DataFrame, id_col: str, next_col: str, starts: DataFrame) -> DataFrame:
+    """``key``: every node reached from the ``starts`` (``key``) by following ``next_col``, themselves included.
+
+    Each round doubles the distance of the jumps, which takes one row for each
+    node, so a chain of length L costs log2(L) rounds and no list of paths.
+    """
+    links = nodes.select(F.col(id_col).alias("id"), F.col(next_col).alias("next"))
+    known = links.select(F.col("id").alias("key")).distinct()
+    jumps = _round(links.join(known, F.col("next") == F.col("key"), "left_semi"))
+    reached = _round(known.join(starts.select("key"), "key", "left_semi"))
+    while True:
+        ahead = jumps.join(reached, F.col("id") == F.col("key"), "left_semi").select(F.col("next").alias("key"))
+        new = _round(ahead.distinct().join(reached, "key", "left_anti"))
+        if new.isEmpty():
+            return reached
+        reached = _round(reached.unionByName(new))
+        further = jumps.select(F.col("id").alias("via"), F.col("next").alias("after"))
+        jumps = _round(jumps.join(further, F.col("next") == F.col("via")).select("id", F.col("after").alias("next")))
+
+
 NULL_END, MISSING_END = "null", "missing"
 
 

@@ -139,7 +139,7 @@ def account_export(spark: SparkSession, tables_dir: str, numbers=("100233", RESE
     addr_links = acc.select(
         F.col("id").alias("account_id"),
         F.explode(F.array(*[F.col(c) for c in cp.ADDRESS_COLS])).alias("addr"),
-    ).where(F.col("addr").isNotNull())
+    ).where(F.col("addr").isNotNull()).distinct()  # one address may serve several purposes
     invoices = t["invoices"].join(ids, F.col("customer_id") == F.col("account_id"))
     gathered = {
         "accounts": acc.withColumn("account_id", F.col("id")),
@@ -186,7 +186,7 @@ def reseller_subtree_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     pays = t["payments"].groupBy("fk_invoice_id").agg(F.count(F.lit(1)).alias("p")).join(
         inv, F.col("fk_invoice_id") == F.col("id")
     ).groupBy(F.col("customer_id").alias("member")).agg(F.sum("p").alias("payments"))
-    forest = cp.label_forest(t["service_nodes"])
+    forest = cp.label_forest(t["service_nodes"], accounts.select(F.col("name").alias("key")))
     nodes = forest.where(F.col("rooted")).groupBy(F.col("owner").alias("name")).agg(F.count(F.lit(1)).alias("service_nodes"))
     per_member = (
         members.join(invoices, "member", "left")
@@ -226,14 +226,13 @@ def inactive_account_candidates(spark: SparkSession, tables_dir: str, since: dt.
     t = read_tables(spark, tables_dir, ("accounts", "account_changes", "invoices"))
     changes = t["account_changes"]
     last = changes.groupBy(F.col("account_id").alias("id")).agg(F.max("ts").alias("last_change"))
-    recent = changes.where(F.col("ts") >= F.lit(since).cast("timestamp_ntz")).select(F.col("account_id").alias("id"))
     open_inv = t["invoices"].where(F.col("status") == "open").select(F.col("customer_id").alias("id"))
     cands = (
         t["accounts"].where((F.col("status") == "closed") & F.col("name").isNotNull() & (F.col("name") != PROTECTED_ACCOUNT))
         .select(F.col("name").alias("key"), "id")
-        .join(recent, "id", "left_anti")
         .join(open_inv, "id", "left_anti")
         .join(last, "id", "left")
+        .where(F.col("last_change").isNull() | (F.col("last_change") < F.lit(since).cast("timestamp_ntz")))
         .select("key", "id", "last_change")
     )
     cands = cands.persist()

@@ -41,13 +41,12 @@ from rowsweep.operators.split import (
     keys_of,
     materialize,
     parent_keys,
-    split_any_rule,
     split_by_keys,
     split_polymorphic,
     tagged_keys,
 )
-from rowsweep.operators.walk import ROOT, climb, functional_paths
-from rowsweep.session import run_together, stored
+from rowsweep.operators.walk import ROOT, climb, reachable
+from rowsweep.session import stored
 
 ADDRESS_COLS = ["fk_main_address_id", "fk_billing_address_id", "fk_shipping_address_id"]
 NAMESPACES = ("identity", "provisioning", "billing", "account")
@@ -71,19 +70,17 @@ class PurgeResult:
     status: DataFrame
     key_sets: list[KeySet] = field(default_factory=list)
 
-    def release(self) -> None:
-        for k in self.key_sets:
-            k.release()
 
-
-def label_forest(service_nodes: DataFrame) -> DataFrame:
+def label_forest(service_nodes: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Every service node with its same-owner tree position.
 
     ``(lid, fk_sid, owner, level, rooted)``: ``rooted`` is true when walking up
     through parents of the same owner ends at a root, and ``level`` is then
-    the node's distance from that root.  The labelling does not depend on
-    which accounts are purged, so it is computed once per run.
+    the node's distance from that root.  A walk never leaves its owner, so with
+    ``owners`` (``key``) only their nodes are walked and returned.
     """
+    if owners is not None:
+        service_nodes = service_nodes.join(owners, F.col("fk_account_id") == F.col("key"), "left_semi")
     walk = climb(service_nodes, "lid", "parent_id", "fk_account_id")
     return (
         service_nodes.select("lid", "fk_sid", F.col("fk_account_id").alias("owner"))
@@ -108,10 +105,21 @@ def numbers_missing_service(forest: DataFrame, owners: DataFrame) -> DataFrame:
     return keys_of(reached_nodes(forest, owners).where(F.col("fk_sid").isNull()), "owner")
 
 
-def option_chains(account_options: DataFrame) -> DataFrame:
-    """``(start, node, hop)``: every options row reached from every row."""
-    paths, _ = functional_paths(account_options, "id", "fk_subaccount_options_id")
-    return paths
+def linked_payments(payments: DataFrame, invoice_keys: KeySet) -> KeySet:
+    """Ids of the payments that any of the three rules reaches.
+
+    Nearly all payments have no second invoice and reverse nothing, so each
+    rule joins only the rows whose own reference is set.
+    """
+
+    def naming(rows: DataFrame, column: str, keys: KeySet) -> DataFrame:
+        rows = rows.where(F.col(column).isNotNull())
+        return rows.join(keys.side(), F.col(column) == F.col("key"), "left_semi").select(F.col("id").alias("key"))
+
+    paid_on = materialize(naming(payments, "fk_invoice_id", invoice_keys).distinct())
+    moved = naming(payments, "new_invoice_id", invoice_keys)
+    reversals = naming(payments.where(F.col("fk_invoice_id").isNull()), "fk_original_payment_id", paid_on)
+    return materialize(paid_on.df.unionByName(moved).unionByName(reversals).distinct())
 
 
 def linked_payment_rules(payments: DataFrame, invoice_keys: KeySet) -> tuple[list, KeySet]:
@@ -139,10 +147,10 @@ def invoice_cascade(
     inv = key_set(deleted_invoices, "id")
     refs = keys_of(deleted_invoices, "reference_number")
     pairs = tagged_keys({"1": refs})
-    rules, paid_on = linked_payment_rules(tables["payments"], inv)
-    held += [inv, pairs, paid_on]
+    payments = linked_payments(tables["payments"], inv)
+    held += [inv, pairs, payments]
     return {
-        "payments": split_any_rule(tables["payments"], rules),
+        "payments": split_by_keys(tables["payments"], "id", payments),
         "payment_transactions": split_polymorphic(
             tables["payment_transactions"], "transaction_reference", "transaction_reference_type", pairs
         ),
@@ -181,12 +189,10 @@ def billing_splits(
     acc_ids: KeySet,
     deleted_accounts: DataFrame,
     held: list[KeySet],
-    chains: DataFrame | None = None,
 ) -> dict[str, Split]:
     """Billing namespace: options chains, invoices, payments, transactions."""
-    chains = chains if chains is not None else option_chains(tables["account_options"])
     heads = keys_of(deleted_accounts, "fk_account_options_id")
-    options = key_set(chains.join(heads, F.col("start") == F.col("key"), "left_semi"), "node")
+    options = KeySet(reachable(tables["account_options"], "id", "fk_subaccount_options_id", heads))
     held.append(options)
     out = {
         "account_options": split_by_keys(tables["account_options"], "id", options),
@@ -201,27 +207,20 @@ def purge_customers(
     seeds: DataFrame,
     refused: DataFrame | None = None,
     forest: DataFrame | None = None,
-    chains: DataFrame | None = None,
 ) -> PurgeResult:
     """Plan the purge of ``seeds`` ``(key, id)`` over ``tables``.
 
     ``key`` is the account number (it may be null, and may name no account);
     ``id`` the account id (null for unknown numbers).  ``refused`` ``(key,
     why)`` lists keys already refused by the caller (such as numbers held by
-    several accounts); seeds with those keys are dropped.  ``forest`` and ``chains``
-    may be passed in when several purges run over the same input.
+    several accounts); seeds with those keys are dropped.  ``forest`` may be
+    passed in when several purges run over the same input.
     """
     held: list[KeySet] = []
-    walks = {}
-    if forest is None:
-        walks["forest"] = lambda: label_forest(tables["service_nodes"])
-    if chains is None:
-        walks["chains"] = lambda: option_chains(tables["account_options"])
-    done = run_together(walks)
-    forest = done.get("forest", forest)
-    chains = done.get("chains", chains)
     seeds = seeds.select("key", "id")
     numbers = keys_of(seeds, "key")
+    if forest is None:
+        forest = label_forest(tables["service_nodes"], numbers)
     bad = numbers_missing_service(forest, numbers).select(
         "key", F.lit("a reached service node has no physical service").alias("why")
     )
@@ -241,7 +240,7 @@ def purge_customers(
 
     splits = account_splits(tables, acc_ids, held)
     splits["service_nodes"] = provisioning_split(tables["service_nodes"], forest, owner_numbers, held)
-    splits.update(billing_splits(tables, acc_ids, splits["accounts"].deleted, held, chains))
+    splits.update(billing_splits(tables, acc_ids, splits["accounts"].deleted, held))
 
     for name, df in tables.items():
         if name not in splits:

@@ -85,8 +85,10 @@ def purge_customers(
     returned and nothing is published again, so a rerun after a stop
     publishes exactly once.
     """
+    if run_id and not store:
+        raise ValueError("a run_id needs the store that it is recorded in")
     tables = read_tables(spark, tables_dir, ALL_TABLES)
-    if store and run_id:
+    if run_id:
         done = read_log(spark, store).where(F.col("label") == run_id).collect()
         if done:
             kept = {r["table_name"]: r["rows"] for r in done}
@@ -102,7 +104,6 @@ def purge_customers(
     to_publish["purge_status"] = result.status
     published = {r["table_name"]: r["rows"] for r in publish_tables(to_publish, store, label=run_id).collect()}
     counts = counts_frame(spark, before, {t: published[t] for t in tables})
-    result.release()
     return counts
 
 
@@ -111,7 +112,6 @@ def _purge_seed_job(spark: SparkSession, tables_dir: str, seeds_of, store: str |
     seeds = seeds_of(tables["accounts"])
     result = cp.purge_customers(tables, seeds)
     counts, _ = publish_splits(spark, tables, result.splits, {"purge_status": result.status}, store)
-    result.release()
     return counts
 
 
@@ -139,7 +139,6 @@ def purge_large_reseller(spark: SparkSession, tables_dir: str, number: str = RES
     numbers = with_extra_keys(tables["accounts"].limit(0).select(F.col("name").alias("key")), [number])
     result = purge_by_numbers(spark, tables, numbers)
     counts, _ = publish_splits(spark, tables, result.splits, {"purge_status": result.status}, store)
-    result.release()
     return counts
 
 
@@ -289,7 +288,7 @@ def purge_provisioning(
     numbers = with_extra_keys(
         owners.where(F.col("key").endswith(suffix) | F.col("key").startswith(orphan_prefix)).distinct(), list(extra)
     )
-    forest = cp.label_forest(nodes)
+    forest = cp.label_forest(nodes, numbers)
     reached = cp.reached_nodes(forest, numbers)
     per_owner = reached.groupBy(F.col("owner").alias("key")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("fk_sid").isNull().cast("int")).alias("no_sid")
@@ -321,7 +320,7 @@ def purge_residue_check(spark: SparkSession, tables_dir: str, suffix: str = SAMP
     after = {t: spark.read.parquet(p) for t, p in _latest_paths(spark, store, tables).items()}
     purged = result.status.where((F.col("namespace") == "account") & (F.col("status") != "error")).select("key")
     seeds = select_by_key(tables["accounts"], "name", "id", purged).where(F.col("id").isNotNull()).select("key", "id")
-    forest = cp.label_forest(after["service_nodes"])
+    forest = cp.label_forest(after["service_nodes"], purged)
     per = [
         seeds.join(after["accounts"].select("id"), "id").select("key", F.lit("accounts").alias("table_name")),
         seeds.select("key", id_key("id").alias("c")).join(after["logins"].select(id_key("fk_account_id").alias("c")), "c")
@@ -429,7 +428,7 @@ def delete_hierarchy(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_
     """
     nodes = read_tables(spark, tables_dir, ("service_nodes",))["service_nodes"]
     owners = with_extra_keys(numbers_ending_with(nodes, "fk_account_id", suffix), list(extra))
-    forest = cp.label_forest(nodes)
+    forest = cp.label_forest(nodes, owners)
     bad = cp.numbers_missing_service(forest, owners)
     ok = materialize(owners.join(bad, "key", "left_anti"))
     split = cp.provisioning_split(nodes, forest, ok, [])

@@ -2,7 +2,7 @@
 WITH acc AS (SELECT * FROM accounts WHERE name IN ('100233', '100001')),
 inv AS (SELECT v.*, a.id AS account_id FROM invoices v JOIN acc a ON v.customer_id = a.id),
 addr AS (
-    SELECT id AS account_id, unnest([fk_main_address_id, fk_billing_address_id, fk_shipping_address_id]) AS addr FROM acc
+    SELECT DISTINCT id AS account_id, unnest([fk_main_address_id, fk_billing_address_id, fk_shipping_address_id]) AS addr FROM acc
 )
 SELECT 'accounts' AS table_name, id AS account_id, count(*) AS rows FROM acc GROUP BY 2
 UNION ALL SELECT 'account_addresses', x.account_id, count(*) FROM addr x JOIN account_addresses d ON d.id = x.addr GROUP BY 2

@@ -13,7 +13,7 @@ from rowsweep.plans.purge_jobs import SAMPLE_SUFFIX, row_counts
 from rowsweep.plans.seeds import numbers_ending_with
 from rowsweep.session import fresh_dir
 from rowsweep.sources.tables import ALL_TABLES, read_tables, read_tables_report
-from rowsweep.sources.versions import publish_tables, restore_snapshot, snapshot_tables
+from rowsweep.sources.versions import publish_tables, read_current, restore_snapshot, snapshot_tables
 
 SNAPSHOT_AT = dt.datetime(2026, 7, 24, 11, 30)
 LOG_FROM = dt.datetime(2026, 7, 20, 0, 0, 0)
@@ -72,8 +72,6 @@ def restore_roundtrip(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE
     result = purge_by_numbers(spark, original, numbers_ending_with(original["accounts"], "name", suffix))
     store = fresh_dir(spark, "purge")
     publish_tables({t: result.splits[t].kept for t in names}, store)
-    from rowsweep.sources.versions import read_current
-
     purged = read_current(spark, store)
     restored, _ = restore_snapshot(spark, purged, dest)
     before = row_counts({t: original[t] for t in names})
@@ -105,15 +103,15 @@ def restore_with_log(spark: SparkSession, tables_dir: str, start: dt.datetime =
     dest = fresh_dir(spark, "snapshots")
     snapshot_tables({"accounts": t["accounts"]}, dest, SNAPSHOT_AT, changes=log)
     restored, changes = restore_snapshot(spark, {}, dest)
-    replayed = cl.replay(restored["accounts"], changes)
-    publish_tables({"accounts": replayed}, store or fresh_dir(spark, "restore"))
-    return replayed
+    store = store or fresh_dir(spark, "restore")
+    publish_tables({"accounts": cl.replay_rows(restored["accounts"], changes)}, store)
+    return read_current(spark, store)["accounts"].select("id", "name", "status")
 
 
 def restore_into(spark: SparkSession, current: dict[str, DataFrame], dest: str, label: str | None, store: str) -> DataFrame:
     """Restore a snapshot over ``current`` and publish every table together."""
     restored, changes = restore_snapshot(spark, current, dest, label)
     if changes is not None and "accounts" in restored:
-        restored["accounts"] = cl.replay(restored["accounts"], changes)
+        restored["accounts"] = cl.replay_rows(restored["accounts"], changes)
     return publish_tables(restored, store)
 

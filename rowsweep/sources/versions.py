@@ -54,7 +54,9 @@ def read_log(spark: SparkSession, store: str) -> DataFrame:
     """All commit records of a store (empty if nothing was ever committed)."""
     try:
         return spark.read.schema(LOG_SCHEMA).json(f"{store}/{LOG}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 

@@ -125,7 +125,6 @@ def purge_requests_stream(
     one epoch commit.  Returns the current tables after the stream drains.
     """
     forest = cp.label_forest(original["service_nodes"])
-    chains = cp.option_chains(original["account_options"])
     stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
     words = stream.select(F.explode(F.split(F.col("value"), r"\s+")).alias("key")).where(F.col("key") != "")
 
@@ -136,11 +135,10 @@ def purge_requests_stream(
         numbers = batch.distinct().join(done, "key", "left_anti").persist()
         current = {t: epochs.latest_or(spark, store, t, df) for t, df in original.items()}
         seeds, refused = cp.resolve_numbers(original["accounts"], numbers)
-        result = cp.purge_customers(original, seeds, refused, forest=forest, chains=chains)
+        result = cp.purge_customers(original, seeds, refused, forest=forest)
         new_tables = {t: current[t].exceptAll(result.splits[t].deleted) for t in original}
         new_tables["requests"] = result.status
         epochs.commit_epoch(store, epoch_id, new_tables)
-        result.release()
         numbers.unpersist()
 
     _run(words.writeStream.foreachBatch(apply), checkpoint)

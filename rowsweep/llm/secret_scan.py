@@ -81,17 +81,20 @@ def pair_scores(labelled: DataFrame) -> list[float]:
     pairs = labelled.where(F.length("value") > 1).select(
         "random", F.explode(F.transform(places, lambda i: F.substring("value", i, 2))).alias("pair")
     )
-    counts = {True: [0.5] * size**2, False: [0.5] * size**2}
+    seen = {True: [[0.0] * size for _ in range(size)], False: [[0.0] * size for _ in range(size)]}
     # At most two rows for each pair of the alphabet.
     for row in pairs.groupBy("random", "pair").count().collect():
         first, second = (ALPHABET.find(c) for c in row["pair"])
         if first >= 0 and second >= 0:
-            counts[row["random"]][first * size + second] += row["count"]
-    totals = {c: [sum(n[i * size : (i + 1) * size]) for i in range(size)] for c, n in counts.items()}
-    return [
-        math.log(counts[True][i] / totals[True][i // size]) - math.log(counts[False][i] / totals[False][i // size])
-        for i in range(size**2)
-    ]
+            seen[row["random"]][first][second] += row["count"]
+
+    def logs(counts: list[list[float]]) -> list[float]:
+        """Log-probability of each second character; rare first ones lean on how common the second is."""
+        common = [sum(column) + 0.5 for column in zip(*counts)]
+        share = [c / sum(common) for c in common]
+        return [math.log((n + 5 * p) / (sum(row) + 5)) for row in counts for n, p in zip(row, share)]
+
+    return [r - o for r, o in zip(logs(seen[True]), logs(seen[False]))]
 
 
 def randomness(value: Column, scores: list[float]) -> Column:

@@ -20,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers at most, about 100 MB; then it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words that a worker remembers at most, about 80 MB; then it starts anew.
+REMEMBERED_WORDS = 500_000
 #: Texts that are encoded at once, whatever the size of Spark's batches.
-PART_ROWS, PART_BYTES = 4000, 8 << 20
+PART_ROWS, PART_BYTES = 4000, 4 << 20
 #: Lower-case Latin letters that stay as they are when a text is normalised, and one mark after them.
 _PLAIN_WORD = "^[a-zß-öø-ÿ]+[.,]?$"
 
@@ -65,13 +65,17 @@ class WordTokenizer:
         self.codes: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _stem_ids(self, stems: np.ndarray) -> np.ndarray:
+        """Ids of plain words; only a few thousand at once, as the tokenizer's own records take 50 times the room."""
+        shown = codecs.charmap_decode(" ".join(stems).encode(), "strict", self.letters)[0]
+        return np.array(self.plain.encode_batch_fast([shown], add_special_tokens=False)[0].ids, np.uint32)
+
     def _learn(self, words: pa.Array) -> None:
         """Remember the ids of new words: of their letters and mark if they are plain, else as they are."""
         plain = pc.match_substring_regex(words, _PLAIN_WORD)
         stems = pc.utf8_rtrim(words.filter(plain), ".,").dictionary_encode()
-        joined = " ".join(stems.dictionary.to_numpy(zero_copy_only=False))
-        shown = codecs.charmap_decode(joined.encode(), "strict", self.letters)[0]
-        ids = np.array(self.plain.encode_batch_fast([shown], add_special_tokens=False)[0].ids, np.uint32)
+        names = stems.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(self._stem_ids(names[i : i + 5000]) for i in range(0, len(names), 5000))])
         stem_sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
         odd = words.filter(pc.invert(plain)).to_pylist()
         others = [e.ids for e in self.whole.encode_batch_fast(["", ".", ",", *odd], add_special_tokens=False)]
@@ -147,3 +151,4 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.A
             stop = max(start + 1, min(start + PART_ROWS, int(np.searchsorted(sizes, before + PART_BYTES, "right"))))
             yield keys[start:stop], texts[start:stop]
             start = stop
+    pa.default_memory_pool().release_unused()  # an idle worker shall not hold what a task needed

@@ -68,8 +68,8 @@ def exact_duplicate_groups(
     if collided.isEmpty():
         keyed = marked.withColumn("exact", F.lit(None).cast("string"))
     else:
-        told_apart = texts.join(collided, "hash", "left_semi").select("id", F.col("normal").alias("exact")).distinct()
-        keyed = marked.join(told_apart, "id", "left")
+        told_apart = texts.join(collided, "hash", "left_semi").select("id", "hash", F.col("normal").alias("exact")).distinct()
+        keyed = marked.join(told_apart, ["id", "hash"], "left")
     key = ["hash", "exact"]
     groups = keyed.groupBy(*key).agg(
         F.min(F.struct("rank", "id"))["id"].alias("keep_id"), F.count(F.lit(1)).alias("group_size")
@@ -80,10 +80,27 @@ def exact_duplicate_groups(
     )
 
 
+def id_and_text(id_col: str, text_col: str) -> Column:
+    """What tells rows apart where an id may be null or repeat with another text."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    gone = exact_duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(stored(gone, "duplicates"), id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts.
+
+    A null id counts as the smallest.  An id that repeats with different texts
+    loses only the rows whose text is elsewhere, and of rows that repeat both,
+    one stays.
+    """
+    rows = docs.withColumn("__row", id_and_text(id_col, text_col))
+    groups = stored(exact_duplicate_groups(rows, "__row", text_col).select("__row", "kept"), "duplicates")
+    left = rows.join(groups.where(~F.col("kept")).select("__row"), "__row", "left_anti")
+    repeated = groups.where("kept").groupBy("__row").count().where("count > 1").select("__row")
+    repeated = stored(repeated, "duplicates")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+        left = left.join(repeated, "__row", "left_anti").unionByName(once)
+    return left.select(*docs.columns)
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsweep.llm.exact_duplicates import id_and_text
 from rowsweep.llm.golay import nearby, nearest
 from rowsweep.operators.components import min_label_components
 from rowsweep.session import stored
@@ -141,11 +142,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with only the row of the smallest id of each near-duplicate group.
 
-    Rows with a null id are kept.
+    A null id counts as the smallest.  An id that repeats with different texts
+    stands for each of them apart; rows that repeat both stay or go together.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(stored(gone, "simhash"), id_col, "left_anti").select(*docs.columns)
+    rows = docs.withColumn("__row", id_and_text(id_col, text_col))
+    groups = near_duplicate_groups(rows, "__row", text_col, shingle_words, max_bits)
+    gone = groups.where(F.col("__row") != F.col("component_id")).select("__row")
+    return rows.join(stored(gone, "simhash"), "__row", "left_anti").select(*docs.columns)
 
 
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +90,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     groups = max(1, round(pieces.count() / GROUP_PIECES))
     schema = T.StructType([*pieces.schema, *T.StructType.fromDDL("sequence_id long, offset long")])
 
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def fill(key: tuple, rows: pa.Table) -> pa.Table:
         sequence, offset = place(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="__group").assign(sequence_id=key[0] * (1 << 32) + sequence, offset=offset)
+        rows = rows.drop_columns("__group").append_column("sequence_id", pa.array(key[0].as_py() * (1 << 32) + sequence))
+        return rows.append_column("offset", pa.array(offset))
 
     spread = F.pmod(F.xxhash64(*(c for c, kind in pieces.dtypes if kind != "binary")), F.lit(groups))
-    return pieces.withColumn("__group", spread).groupBy("__group").applyInPandas(fill, schema)
+    return pieces.withColumn("__group", spread).groupBy("__group").applyInArrow(fill, schema)
 
 
 def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:

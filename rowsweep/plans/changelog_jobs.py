@@ -52,16 +52,16 @@ def status_durations(spark: SparkSession, tables_dir: str, horizon: dt.datetime
     return cl.status_durations(_changes(spark, tables_dir), F.lit(horizon).cast("timestamp_ntz"))
 
 
-def approx_daily_active_accounts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct accounts changed per day (HyperLogLog++ sketches).
+def approx_daily_active_accounts(spark: SparkSession, tables_dir: str, log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct accounts changed per day (HyperLogLog sketches).
 
-    With a relative standard deviation of 1 %, every daily estimate lies
-    well within 5 % of the exact count, at a fixed memory cost per day.
+    A sketch remembers the hashes themselves while they are few, so quiet days
+    are counted exactly.  On busy ones 2^14 registers, 16 KB, give a relative
+    standard deviation below 1 %, so every estimate lies well within 5 %.
     """
     c = _changes(spark, tables_dir)
-    return c.groupBy(F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("accounts")
-    )
+    sketch = F.hll_sketch_agg("account_id", log2_registers)
+    return c.groupBy(F.to_date("ts").alias("day")).agg(F.hll_sketch_estimate(sketch).cast("double").alias("accounts"))
 
 
 def ingest_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 20_000) -> DataFrame:

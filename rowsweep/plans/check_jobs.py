@@ -14,7 +14,7 @@ from rowsweep.plans import customer_purge as cp
 from rowsweep.plans.graph_jobs import ancestor_paths
 from rowsweep.plans.purge_jobs import RESELLER
 from rowsweep.plans.seeds import keys_frame
-from rowsweep.session import fresh_dir
+from rowsweep.session import fresh_dir, stored
 from rowsweep.sources.keylist import write_key_list
 from rowsweep.sources.tables import read_table, read_tables
 from rowsweep.sources.versions import publish_tables
@@ -77,7 +77,7 @@ def quarantine_logins(spark: SparkSession, tables_dir: str, store: str | None =
     marked = logins.join(known, "fk_account_id", "left").select(
         "fk_account_id", "username", "created_time", F.col("__known").isNull().alias("quarantined")
     )
-    marked = marked.persist()
+    marked = stored(marked)
     publish_tables(
         {
             "logins": marked.where(~F.col("quarantined")).drop("quarantined"),
@@ -134,7 +134,7 @@ def account_export(spark: SparkSession, tables_dir: str, numbers=("100233", RESE
     """Gather every row held about given accounts, write it per table, and count it."""
     t = read_tables(spark, tables_dir, ("accounts", "account_addresses", "logins", "invoices", "payments", "account_changes"))
     acc = t["accounts"].join(keys_frame(spark, list(numbers)), F.col("name") == F.col("key"), "left_semi")
-    acc = acc.persist()
+    acc = stored(acc)
     ids = acc.select(F.col("id").alias("account_id"))
     addr_links = acc.select(
         F.col("id").alias("account_id"),
@@ -178,7 +178,7 @@ def reseller_subtree_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("ancestor_id").alias("reseller_id"), F.col("descendant_id").alias("member")
         )
     ).distinct()
-    members = members.persist()
+    members = stored(members)
     names = accounts.select(F.col("id").alias("member"), "name")
     logins = t["logins"].groupBy(id_key("fk_account_id").alias("cid")).agg(F.count(F.lit(1)).alias("logins"))
     inv = t["invoices"].select("id", "customer_id")
@@ -235,7 +235,7 @@ def inactive_account_candidates(spark: SparkSession, tables_dir: str, since: dt.
         .where(F.col("last_change").isNull() | (F.col("last_change") < F.lit(since).cast("timestamp_ntz")))
         .select("key", "id", "last_change")
     )
-    cands = cands.persist()
+    cands = stored(cands)
     write_key_list(cands, list_path or fresh_dir(spark, "inactive"))
     return cands
 

@@ -189,15 +189,15 @@ def billing_splits(
     acc_ids: KeySet,
     deleted_accounts: DataFrame,
     held: list[KeySet],
+    keep_options: bool = False,
 ) -> dict[str, Split]:
-    """Billing namespace: options chains, invoices, payments, transactions."""
-    heads = keys_of(deleted_accounts, "fk_account_options_id")
-    options = KeySet(reachable(tables["account_options"], "id", "fk_subaccount_options_id", heads))
-    held.append(options)
-    out = {
-        "account_options": split_by_keys(tables["account_options"], "id", options),
-        "invoices": split_by_keys(tables["invoices"], "customer_id", acc_ids),
-    }
+    """Billing namespace: options chains (unless kept), invoices, payments, transactions."""
+    out = {"invoices": split_by_keys(tables["invoices"], "customer_id", acc_ids)}
+    if not keep_options:
+        heads = keys_of(deleted_accounts, "fk_account_options_id")
+        options = KeySet(reachable(tables["account_options"], "id", "fk_subaccount_options_id", heads))
+        held.append(options)
+        out["account_options"] = split_by_keys(tables["account_options"], "id", options)
     out.update(invoice_cascade(tables, out["invoices"].deleted, held))
     return out
 
@@ -207,6 +207,7 @@ def purge_customers(
     seeds: DataFrame,
     refused: DataFrame | None = None,
     forest: DataFrame | None = None,
+    keep_options: bool = False,
 ) -> PurgeResult:
     """Plan the purge of ``seeds`` ``(key, id)`` over ``tables``.
 
@@ -214,7 +215,8 @@ def purge_customers(
     ``id`` the account id (null for unknown numbers).  ``refused`` ``(key,
     why)`` lists keys already refused by the caller (such as numbers held by
     several accounts); seeds with those keys are dropped.  ``forest`` may be
-    passed in when several purges run over the same input.
+    passed in when several purges run over the same input.  With
+    ``keep_options``, the accounts' billing options chains stay.
     """
     held: list[KeySet] = []
     seeds = seeds.select("key", "id")
@@ -240,7 +242,7 @@ def purge_customers(
 
     splits = account_splits(tables, acc_ids, held)
     splits["service_nodes"] = provisioning_split(tables["service_nodes"], forest, owner_numbers, held)
-    splits.update(billing_splits(tables, acc_ids, splits["accounts"].deleted, held))
+    splits.update(billing_splits(tables, acc_ids, splits["accounts"].deleted, held, keep_options))
 
     for name, df in tables.items():
         if name not in splits:

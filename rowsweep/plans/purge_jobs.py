@@ -66,15 +66,15 @@ def sample_numbers(accounts: DataFrame, suffix: str = SAMPLE_SUFFIX, extra=(RESE
 
 
 def purge_by_numbers(
-    spark: SparkSession, tables: dict[str, DataFrame], numbers: DataFrame
+    spark: SparkSession, tables: dict[str, DataFrame], numbers: DataFrame, keep_options: bool = False
 ) -> cp.PurgeResult:
     seeds, refused = cp.resolve_numbers(tables["accounts"], numbers)
-    return cp.purge_customers(tables, seeds, refused)
+    return cp.purge_customers(tables, seeds, refused, keep_options=keep_options)
 
 
 def purge_customers(
     spark: SparkSession, tables_dir: str, numbers_file: str | None = None, store: str | None = None,
-    run_id: str | None = None,
+    run_id: str | None = None, keep_options: bool = False,
 ) -> DataFrame:
     """Purge the account numbers listed in a key file, across all twelve tables.
 
@@ -83,7 +83,8 @@ def purge_customers(
     ``purge_status`` table (outcome per number and namespace).  With a
     ``run_id`` already committed to ``store``, the recorded counts are
     returned and nothing is published again, so a rerun after a stop
-    publishes exactly once.
+    publishes exactly once.  ``keep_options`` leaves billing options chains
+    in place, for platforms that share them between accounts.
     """
     if run_id and not store:
         raise ValueError("a run_id needs the store that it is recorded in")
@@ -97,7 +98,7 @@ def purge_customers(
         numbers_file = fresh_dir(spark, "numbers")
         write_key_list(sample_numbers(tables["accounts"]), numbers_file)
     numbers = read_key_list(spark, numbers_file)
-    result = purge_by_numbers(spark, tables, numbers)
+    result = purge_by_numbers(spark, tables, numbers, keep_options)
     store = store or fresh_dir(spark, "purge")
     before = row_counts(tables)
     to_publish = {t: result.splits[t].kept for t in tables}

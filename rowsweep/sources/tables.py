@@ -8,9 +8,12 @@ Columns the declaration does not name pass through after the declared ones.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rowsweep.sources.versions import read_current
+
 S = T.StringType()
 TS = T.TimestampNTZType()
 I32 = T.IntegerType()
@@ -116,14 +119,30 @@ def conform(name: str, df: DataFrame, declared: T.StructType | None = None) -> D
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one declared table from ``location`` and validate it."""
-    return conform(name, spark.read.parquet(table_path(location, name)))
+    return read_tables(spark, location, (name,))[name]
 
 
 def read_tables(
     spark: SparkSession, location: str, names: tuple[str, ...] | list[str] = ALL_TABLES
 ) -> dict[str, DataFrame]:
-    """Read several declared tables into one scope, keyed by table name."""
-    return {name: read_table(spark, location, name) for name in names}
+    """Read several declared tables into one scope, keyed by table name.
+
+    ``location`` is a folder of Parquet tables, or a store that jobs publish
+    to: then each table is read as last committed, so a job can start from
+    the result of another one.
+    """
+    found, published = {}, None
+    for name in names:
+        try:
+            found[name] = spark.read.parquet(table_path(location, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            published = read_current(spark, location) if published is None else published
+            if name not in published:
+                raise
+            found[name] = published[name]
+    return {name: conform(name, df) for name, df in found.items()}
 
 
 def read_tables_report(spark: SparkSession, location: str, names=ALL_TABLES) -> DataFrame:

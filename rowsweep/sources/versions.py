@@ -179,10 +179,11 @@ def restore_snapshot(
     return restored, changes
 
 
-def file_stats(df: DataFrame) -> DataFrame:
-    """``(files, bytes)`` of the files a file-based DataFrame reads."""
-    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    return files.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("s"), F.lit(0)).alias("bytes"))
+def file_stats(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and bytes of a table's Parquet files, from their listing; no file is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    stats = files.load(path).agg(F.count("path").alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    return tuple(stats.first())
 
 
 def compact_tables(
@@ -203,17 +204,16 @@ def compact_tables(
     out = []
     for name, path in locations.items():
         df = spark.read.parquet(path)
-        stats = file_stats(df).collect()[0]
-        before = int(stats["files"])
+        before, size = file_stats(spark, path)
         if name in exclude:
             rows = df.count()
             out.append((name, rows, before, before))
             continue
-        n = max(1, math.ceil(int(stats["bytes"]) / target_bytes))
+        n = max(1, math.ceil(size / target_bytes))
         published = publish_tables({name: df.coalesce(min(n, max(before, 1)))}, store)
         rows = published.collect()[0]["rows"]
         version = current_version(spark, store)
-        after = int(file_stats(spark.read.parquet(f"{store}/{version}/{name}")).collect()[0]["files"])
+        after, _ = file_stats(spark, f"{store}/{version}/{name}")
         out.append((name, int(rows), before, after))
     schema = "table_name string, rows bigint, files_before bigint, files_after bigint"
     return spark.createDataFrame(out, schema)

@@ -20,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers at most, about 80 MB; then it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words that a worker remembers at most, about 50 MB; then it starts anew.
+REMEMBERED_WORDS = 300_000
 #: Texts that are encoded at once, whatever the size of Spark's batches.
-PART_ROWS, PART_BYTES = 4000, 4 << 20
+PART_ROWS, PART_BYTES = 2000, 2 << 20
 #: Lower-case Latin letters that stay as they are when a text is normalised, and one mark after them.
 _PLAIN_WORD = "^[a-zß-öø-ÿ]+[.,]?$"
 
@@ -77,15 +77,18 @@ class WordTokenizer:
         names = stems.dictionary.to_numpy(zero_copy_only=False)
         ids = np.concatenate([np.zeros(0, np.uint32), *(self._stem_ids(names[i : i + 5000]) for i in range(0, len(names), 5000))])
         stem_sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
-        odd = words.filter(pc.invert(plain)).to_pylist()
-        others = [e.ids for e in self.whole.encode_batch_fast(["", ".", ",", *odd], add_special_tokens=False)]
-        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.uint32)])
-        sizes = np.concatenate([stem_sizes, np.fromiter(map(len, others), np.int64)])
+        odd = ["", ".", ",", *words.filter(pc.invert(plain)).to_pylist()]
+        sizes = [stem_sizes]
+        for i in range(0, len(odd), 5000):
+            others = [e.ids for e in self.whole.encode_batch_fast(odd[i : i + 5000], add_special_tokens=False)]
+            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.uint32)])
+            sizes.append(np.fromiter(map(len, others), np.int64))
+        sizes = np.concatenate(sizes)
         # Each word is two stretches of ids, the second one for its mark.
         nothing, is_plain = len(stem_sizes), plain.to_numpy(zero_copy_only=False)
         half = np.full((len(words), 2), nothing)
         half[is_plain, 0] = stems.indices.to_numpy(zero_copy_only=False)
-        half[~is_plain, 0] = nothing + 3 + np.arange(len(odd))
+        half[~is_plain, 0] = nothing + np.arange(3, len(odd))
         for i, mark in enumerate(".,"):
             half[is_plain & pc.ends_with(words, mark).to_numpy(zero_copy_only=False), 1] = nothing + 1 + i
         found = _gather(ids, (np.cumsum(sizes) - sizes)[half.ravel()], sizes[half.ravel()])
@@ -125,7 +128,12 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a vocabulary file, kept by a worker from one task to the next."""
+    """The tokenizer of a vocabulary file, kept by a worker from one task to the next.
+
+    A task has one core, so the tokenizer starts no threads, each of which would
+    hold memory of its own.  ``TOKENIZERS_PARALLELISM`` overrides that.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 

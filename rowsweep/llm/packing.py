@@ -95,17 +95,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         rows = rows.drop_columns("__group").append_column("sequence_id", pa.array(key[0].as_py() * (1 << 32) + sequence))
         return rows.append_column("offset", pa.array(offset))
 
-    spread = F.pmod(F.xxhash64(*(c for c, kind in pieces.dtypes if kind != "binary")), F.lit(groups))
+    spread = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
     return pieces.withColumn("__group", spread).groupBy("__group").applyInArrow(fill, schema)
 
 
 def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Place of every piece of ``docs``, with a checksum of its ids in their stead."""
-    pieces = cut_documents(docs, vocabulary or default_vocabulary())
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stored(digests, "packing"))
+    """Every piece of ``docs`` with its token ids and its place in a sequence."""
+    return pack(stored(cut_documents(docs, vocabulary or default_vocabulary()), "packing"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sequence and offset of every document's pieces."""
-    return pack_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Sequence and offset of every document's pieces, with a checksum of the ids packed there."""
+    packed = pack_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -24,8 +24,8 @@ HEX_STRING = r"[0-9a-f]{24,}"
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 KINDS = ("assign", "access", "hex", "random")
-#: Labelled strings of each class that the models learn from at most.
-TRAINING_STRINGS = 20_000
+#: Random strings that are made for their model to learn from.
+RANDOM_STRINGS = 20_000
 #: Mean log-likelihood ratio for each pair of characters from which a run counts as random.
 THRESHOLD = 0.8
 
@@ -57,18 +57,19 @@ def find_spans(text: Column, pattern: str, kind: int, group: int = 0, least: int
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(F.size(m) == 0, blank).otherwise(place(m)))
 
 
-def labelled_strings(spark: SparkSession, runs: DataFrame, limit: int = TRAINING_STRINGS) -> DataFrame:
-    """``(value, random)``: strings to learn from, at most ``limit`` of each class.
+def labelled_strings(spark: SparkSession, runs: DataFrame) -> DataFrame:
+    """``(value, random)``: strings to learn from.
 
     Random strings are digests of a counter in three alphabets.  Ordinary
-    identifiers are the runs of letters and separators in ``runs``, which hold
-    no digits.
+    identifiers are all runs of letters and separators in ``runs``, which hold
+    no digits.  Each counts once, so a page with many copies weighs no more than
+    another.
     """
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     kinds = F.array(F.base64(digest), F.lower(F.hex(digest)), F.translate(F.upper(F.base64(digest)), "+/=", "234"))
-    made = spark.range(limit).select(kinds[(F.col("id") % 3).cast("int")].alias("value"), F.lit(True).alias("random"))
+    made = spark.range(RANDOM_STRINGS).select(kinds[(F.col("id") % 3).cast("int")].alias("value"), F.lit(True).alias("random"))
     plain = runs.where(~F.rlike("value", F.lit("[0-9]"))).select("value", F.lit(False).alias("random"))
-    return made.unionByName(plain.limit(limit))
+    return made.unionByName(plain.distinct())
 
 
 def pair_scores(labelled: DataFrame) -> list[float]:

@@ -2,9 +2,10 @@
 
 A listed entry is a canonical host and the start of a path; it covers the host,
 its subdomains and every path that starts so.  Each URL offers the entries that
-could cover it (its parent domains with its parent folders), a Bloom filter
-drops nearly all of those that are not listed, and only the rest reach the
-exact join with the list, which removes false positives.
+could cover it (its parent domains with the starts of its path that are as long
+as a listed one), a Bloom filter drops nearly all of those that are not listed,
+and only the rest reach the exact join with the list, which removes false
+positives.
 
 The filter is blocked: all bits of an entry lie in one 64-bit word, so a test
 is one lookup.  Its size is fixed by ``filter_words``, not by the data, which is
@@ -30,7 +31,7 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-#: Sites listed for advertising, gambling, adult content and spam, under each of the domains below.
+#: The list where none is given: sites for advertising, gambling, adult content and spam, under each of the domains below.
 LISTED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 LISTED_DOMAINS = ("example.com", "example.net", "example.org")
 
@@ -46,11 +47,6 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _folder(path: Column) -> Column:
-    """A path up to its last slash: what an entry is looked up by."""
-    return F.regexp_extract(path, r"(?s)^(.*/)?", 0)
-
-
 def _word_and_mask(key: Column) -> tuple[Column, Column]:
     """The filter word of an entry and the bits that it sets there."""
     bits = F.xxhash64(key, F.lit("bits"))
@@ -76,22 +72,17 @@ def match_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     entries = listed.where("host IS NOT NULL AND path IS NOT NULL").select(
         F.col("host").alias("entry_host"), F.col("path").alias("entry_path"), "verdict", "rank"
     )
-    entries = entries.withColumn("key", F.concat("entry_host", _folder(F.col("entry_path"))))
-    depth = entries.agg(
-        F.max(F.size(F.split("entry_host", r"\."))).alias("labels"), F.max(F.size(F.split("entry_path", "/"))).alias("folders")
+    entries = entries.withColumn("key", F.concat("entry_host", "entry_path"))
+    extent = entries.agg(
+        F.max(F.size(F.split("entry_host", r"\."))).alias("labels"), F.collect_set(F.length("entry_path")).alias("sizes")
     ).first()
-    if depth["labels"] is None:
-        depth = {"labels": 0, "folders": 0}
-    # Longer domains and deeper folders than any listed one need no lookup.
-    labels, folders = F.split("host", r"\."), F.split("path", "/")
+    # Longer domains than any listed one and starts of other lengths need no lookup.
+    labels, sizes = F.split("host", r"\."), F.array(*map(F.lit, sorted(extent["sizes"]))).cast("array<int>")
     domains = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(1, depth["labels"])))),
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(extent["labels"] or 1))),
         lambda n: F.array_join(F.slice(labels, -n, n), "."),
     )
-    starts = F.transform(
-        F.sequence(F.lit(0), F.least(F.size(folders) - 1, F.lit(depth["folders"]))),
-        lambda n: F.when(n == 0, "").otherwise(F.concat(F.array_join(F.slice(folders, F.lit(1), n), "/"), F.lit("/"))),
-    )
+    starts = F.transform(F.filter(sizes, lambda n: n <= F.length("path")), lambda n: F.substring("path", F.lit(1), n))
     offers = urls.withColumn("domain", F.explode(domains)).withColumn("key", F.explode(F.transform(starts, lambda s: F.concat("domain", s))))
     word, mask = _word_and_mask(F.col("key"))
     possible = (
@@ -118,12 +109,20 @@ def filter_urls(rows: DataFrame, url_col: str, listed: DataFrame, default: str =
     return own.join(found, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
-def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by the editorial rules, and where none fits by the listed sites."""
+def judge_pages(spark: SparkSession, tables_dir: str, listed: DataFrame | str | None = None) -> DataFrame:
+    """Allow or block every page by the editorial rules, and where none fits by the listed sites.
+
+    ``listed`` has the ``host`` and ``path`` of each entry to block, as a table of
+    any size or the path of one in Parquet; the default is ``LISTED_SITES``.
+    """
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
-    entries = [(host, path, verdict, 1) for host, path, verdict in RULES]
-    entries += [(f"{site}.{domain}", "", "block", 0) for site in LISTED_SITES for domain in LISTED_DOMAINS]
-    listed = spark.createDataFrame(entries, "host string, path string, verdict string, rank int")
-    return filter_urls(pages, "url", listed).select(
+    if listed is None:
+        sites = [(f"{site}.{domain}", "") for site in LISTED_SITES for domain in LISTED_DOMAINS]
+        listed = spark.createDataFrame(sites, "host string, path string")
+    elif isinstance(listed, str):
+        listed = spark.read.parquet(listed)
+    rules = spark.createDataFrame([(*rule, 1) for rule in RULES], "host string, path string, verdict string, rank int")
+    blocked = listed.select("host", "path", F.lit("block").alias("verdict"), F.lit(0).alias("rank"))
+    return filter_urls(pages, "url", rules.unionByName(blocked)).select(
         "page_id", "host", "path", F.when(F.col("rank") == 1, F.col("entry")).alias("rule"), "verdict"
     )

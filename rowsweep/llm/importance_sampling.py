@@ -168,10 +168,11 @@ def draw(weighed: DataFrame, percent: int, least_words: int, seed: int, id_col:
     ranked in ranges of the score, each after the counts of those before it, so
     no task sorts them all.
     """
-    scored = weighed.withColumn("score", F.col("weight") + random_gain(F.col(id_col), seed))
+    # Both tables are stored: ranges are chosen by a first reading, which shall not weigh the texts,
+    # and another choice could put the limits between ranges elsewhere.
+    scored = stored(weighed, "weights").withColumn("score", F.col("weight") + random_gain(F.col(id_col), seed))
     scored = scored.withColumn("__in", (F.col("n_words") >= least_words) & F.col(id_col).isNotNull())
     order = [F.col("__in").desc(), F.col("score").desc(), F.col(id_col).asc()]
-    # Stored, as another reading could put the limits between ranges elsewhere.
     ranges = stored(scored.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ranges")
     sizes = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("__in").cast("long")).alias("able"))
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)

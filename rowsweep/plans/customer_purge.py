@@ -19,6 +19,10 @@ Rules, with ``A`` the purged account ids and ``N`` their account numbers:
 * gateway transactions of reference type ``'1'`` whose reference is the
   reference number of an invoice in ``I``.
 
+``SIDE_RULES`` hold the rules for the small tables beside these: orders,
+subscriptions, mailings, requests, commands, logs and so on.  A ``Profile``
+says what else belongs to a purge where platforms differ.
+
 A seed is refused ("error") when its number is held by several accounts,
 or when the service nodes reached for its number include one with no
 physical service: the purge of such a number would fail half way, so none
@@ -30,10 +34,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsweep.functions.keys import id_key
+from rowsweep.functions.keys import id_key, username_key
+from rowsweep.operators.cascade import Rule, cascade
 from rowsweep.operators.split import (
     KeySet,
     Split,
@@ -62,12 +67,57 @@ NAMESPACE_OF = {
 }
 
 
+#: What goes from the side tables.  Given are the purged ``accounts`` (ids), their ``numbers``, ``invoices`` and service ``nodes``.
+#: Mailing jobs and mailing lists go with any message or subscription that goes, even if others share them.
+SIDE_RULES = [
+    Rule("invoice_line", "fk_invoice_id", "invoices"),
+    Rule("order_data", "customer_id", "accounts"),
+    Rule("order_line", "fk_order_id", "order_data.id"),
+    Rule("payment_transactions", "transaction_reference", "order_data.number", when=("transaction_reference_type", "2")),
+    Rule("subscription", "fk_customer_id", "accounts"),
+    Rule("provisioning_action", "item_id", "subscription.id"),
+    Rule("bulk_send_status", "external_id", "accounts"),
+    Rule("bulk_send_status", "external_id", "invoices", when=("entity", "Invoice")),
+    Rule("bulk_send_job", "id", "bulk_send_status.fk_bulk_send_job_id"),
+    Rule("mailing_list_subscription", "customer_id", "accounts"),
+    Rule("mailing_list", "id", "mailing_list_subscription.fk_mailing_list_id"),
+    Rule("notification", "external_id", "invoices", when=("discriminator", "Invoice")),
+    Rule("log_data", "account_id", "numbers"),
+    Rule("provisioning_request", "account_id", "numbers"),
+    Rule("packages", "account_id", "numbers"),
+    Rule("ucp_log_data", "account_id", "numbers"),
+    Rule("resource_provisioning_commands", "fk_rid", "provisioning_request.id"),
+    Rule("database_provisioning_commands", "fk_rid", "provisioning_request.id"),
+    Rule("simple_service_provisioning_actions", "fk_rid", "provisioning_request.id"),
+    Rule("simple_service_provisioning_actions", "fk_dbcmd_id", "database_provisioning_commands.id"),
+    Rule("simple_service_provisioning_actions", "fk_resource_cmd_id", "resource_provisioning_commands.id"),
+    Rule("simple_service_provisioning_actions", "fk_logical_service_id", "nodes"),
+]
+SIDE_TABLES = tuple(dict.fromkeys(rule.table for rule in SIDE_RULES))
+
+
+@dataclass(frozen=True)
+class Profile:
+    """Where platforms differ: whether options chains go, and whether user names match without case and trailing spaces."""
+
+    delete_options: bool
+    ignore_case: bool
+
+    def user_name(self, column: str) -> Column:
+        return username_key(column) if self.ignore_case else F.col(column)
+
+
+PROFILES = {"tsql": Profile(delete_options=True, ignore_case=True), "pg": Profile(delete_options=False, ignore_case=False)}
+
+
 @dataclass
 class PurgeResult:
-    """Kept and deleted rows per table, and the outcome per requested key."""
+    """Kept and deleted rows per table, the outcome per requested key, and the ids and numbers purged."""
 
     splits: dict[str, Split]
     status: DataFrame
+    ids: KeySet
+    numbers: KeySet
     key_sets: list[KeySet] = field(default_factory=list)
 
 
@@ -202,6 +252,62 @@ def billing_splits(
     return out
 
 
+def accept_seeds(
+    service_nodes: DataFrame, seeds: DataFrame, refused: DataFrame | None = None, forest: DataFrame | None = None
+) -> tuple[KeySet, KeySet, KeySet, DataFrame]:
+    """Account ids and numbers that may be purged, the refused keys (with ``why``), and the labelled service nodes."""
+    numbers = keys_of(seeds, "key")
+    if forest is None:
+        forest = label_forest(service_nodes, numbers)
+    bad = numbers_missing_service(forest, numbers).select(
+        "key", F.lit("a reached service node has no physical service").alias("why")
+    )
+    if refused is not None:
+        bad = bad.unionByName(refused.select("key", "why"))
+    bad_keys = KeySet(stored(bad.groupBy("key").agg(F.min("why").alias("why"))))
+    valid = seeds.join(
+        bad_keys.side().select(F.col("key").alias("bad_key")), seeds["key"] == F.col("bad_key"), "left_anti"
+    )
+    valid = stored(valid)
+    return key_set(valid, "id"), key_set(valid, "key"), bad_keys, forest
+
+
+def side_rows(
+    tables: dict[str, DataFrame], accounts: DataFrame, numbers: DataFrame, invoices: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """``(table_name, id)`` of the side rows and order transactions that go with purged customers.
+
+    The last four are one-column ``key`` frames.
+    """
+    payments = tables["payment_transactions"].withColumn("table_name", F.lit("payment_transactions"))
+    files = [tables["billing_side_rows"], tables["provisioning_side_rows"], payments]
+    return cascade(files, SIDE_RULES, {"accounts": accounts, "numbers": numbers, "invoices": invoices, "nodes": nodes})
+
+
+def without_rows(df: DataFrame, gone: DataFrame, table: str | None = None) -> DataFrame:
+    """``df`` without the rows listed in ``gone`` ``(table_name, id)``; ``table`` names a file that holds one table."""
+    if table is not None:
+        return df.join(gone.where(F.col("table_name") == table).select("id"), "id", "left_anti").select(df.columns)
+    return df.join(gone, ["table_name", "id"], "left_anti").select(df.columns)
+
+
+def user_marks(
+    user_rows: DataFrame, logins: DataFrame, profiles: dict[str, Profile], tables: tuple[str, ...] = ("users_roles",)
+) -> DataFrame:
+    """``(table_name, id, profile)``: the users that purged ``logins`` name under each profile, and their rows in ``tables``.
+
+    All profiles are judged together: a row has one mark for each profile that deletes it.
+    """
+    marked = lambda column: F.explode(F.array(*[F.struct(F.lit(n).alias("profile"), p.user_name(column).alias("name")) for n, p in profiles.items()]))
+    names = stored(logins.select(marked("username").alias("m")).select("m.*").where(F.col("name").isNotNull()).distinct(), "keys")
+    users = user_rows.where((F.col("table_name") == "users") & F.col("user_name").isNotNull())
+    users = users.select("table_name", "id", marked("user_name").alias("m")).select("table_name", "id", "m.*")
+    users = stored(users.join(names, ["profile", "name"], "left_semi").select("table_name", "id", "profile"), "users")
+    held = user_rows.where(F.col("table_name").isin(*tables) & F.col("user_id").isNotNull()).select("table_name", "id", "user_id")
+    owners = users.select(F.col("id").alias("user_id"), "profile")
+    return users.unionByName(held.join(owners, "user_id").select("table_name", "id", "profile"))
+
+
 def purge_customers(
     tables: dict[str, DataFrame],
     seeds: DataFrame,
@@ -218,27 +324,9 @@ def purge_customers(
     passed in when several purges run over the same input.  With
     ``keep_options``, the accounts' billing options chains stay.
     """
-    held: list[KeySet] = []
     seeds = seeds.select("key", "id")
-    numbers = keys_of(seeds, "key")
-    if forest is None:
-        forest = label_forest(tables["service_nodes"], numbers)
-    bad = numbers_missing_service(forest, numbers).select(
-        "key", F.lit("a reached service node has no physical service").alias("why")
-    )
-    if refused is not None:
-        bad = bad.unionByName(refused.select("key", "why"))
-    bad = bad.groupBy("key").agg(F.min("why").alias("why"))
-    bad_keys = KeySet(stored(bad))
-    held.append(bad_keys)
-    valid = seeds.join(
-        bad_keys.side().select(F.col("key").alias("bad_key")), seeds["key"] == F.col("bad_key"), "left_anti"
-    )
-    valid = stored(valid)
-
-    acc_ids = key_set(valid, "id")
-    owner_numbers = key_set(valid, "key")
-    held += [acc_ids, owner_numbers]
+    acc_ids, owner_numbers, bad_keys, forest = accept_seeds(tables["service_nodes"], seeds, refused, forest)
+    held = [bad_keys, acc_ids, owner_numbers]
 
     splits = account_splits(tables, acc_ids, held)
     splits["service_nodes"] = provisioning_split(tables["service_nodes"], forest, owner_numbers, held)
@@ -249,7 +337,7 @@ def purge_customers(
             splits[name] = Split(kept=df, deleted=df.where(F.lit(False)))
 
     status = purge_status(tables, seeds, bad_keys.df, forest, splits)
-    result = PurgeResult(splits=splits, status=status, key_sets=held)
+    result = PurgeResult(splits=splits, status=status, ids=acc_ids, numbers=owner_numbers, key_sets=held)
     return result
 
 
@@ -269,18 +357,16 @@ def purge_status(
     keys = keys_of(seeds, "key")
     ids = seeds.where(F.col("key").isNotNull() & F.col("id").isNotNull()).select("key", "id").distinct()
     ids_ci = ids.select("key", id_key("id").alias("cid"))
-    hits = [
-        ids.join(splits["accounts"].deleted.select("id"), "id").select("key", F.lit("account").alias("namespace")),
-        ids_ci.join(
-            splits["logins"].deleted.select(id_key("fk_account_id").alias("cid")), "cid"
-        ).select("key", F.lit("identity").alias("namespace")),
-        ids.join(
-            splits["invoices"].deleted.select(F.col("customer_id").alias("id")), "id"
-        ).select("key", F.lit("billing").alias("namespace")),
-        splits["service_nodes"].deleted.select("lid")
-        .join(forest.select("lid", F.col("owner").alias("key")), "lid")
-        .select("key", F.lit("provisioning").alias("namespace")),
-    ]
+    billed = splits["invoices"].deleted.select(F.col("customer_id").alias("id"))
+    named = splits["logins"].deleted.select(id_key("fk_account_id").alias("cid"))
+    owners = forest.where(F.col("rooted")).select(F.col("owner").alias("key"))
+    hits = {
+        "account": ids.join(splits["accounts"].deleted.select("id"), "id", "left_semi"),
+        "identity": ids_ci.join(named, "cid", "left_semi"),
+        "billing": ids.join(billed, "id", "left_semi"),
+        "provisioning": keys.join(owners, "key", "left_semi"),
+    }
+    hits = [keys_hit.select("key", F.lit(namespace).alias("namespace")) for namespace, keys_hit in hits.items()]
     found = reduce(DataFrame.unionByName, hits).distinct().withColumn("hit", F.lit(True))
     refused_why = refused.select("key", "why")
     return (

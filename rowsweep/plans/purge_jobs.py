@@ -26,7 +26,7 @@ from rowsweep.plans.seeds import (
     select_child_accounts,
     with_extra_keys,
 )
-from rowsweep.session import fresh_dir
+from rowsweep.session import fresh_dir, stored
 from rowsweep.sources.keylist import read_key_list, write_key_list
 from rowsweep.sources.tables import ALL_TABLES, CUSTOMER_TABLES, read_tables
 from rowsweep.sources.versions import publish_tables, read_log
@@ -74,7 +74,7 @@ def purge_by_numbers(
 
 def purge_customers(
     spark: SparkSession, tables_dir: str, numbers_file: str | None = None, store: str | None = None,
-    run_id: str | None = None, keep_options: bool = False,
+    run_id: str | None = None, keep_options: bool = False, profile: str | None = None, side_tables: bool = False,
 ) -> DataFrame:
     """Purge the account numbers listed in a key file, across all twelve tables.
 
@@ -83,29 +83,40 @@ def purge_customers(
     ``purge_status`` table (outcome per number and namespace).  With a
     ``run_id`` already committed to ``store``, the recorded counts are
     returned and nothing is published again, so a rerun after a stop
-    publishes exactly once.  ``keep_options`` leaves billing options chains
-    in place, for platforms that share them between accounts.
+    publishes exactly once.
+
+    ``keep_options`` leaves billing options chains in place, for platforms that
+    share them between accounts.  A ``profile`` (see ``PROFILES``) decides that
+    itself, and also purges the accounts' users and their roles.  With
+    ``side_tables``, orders, subscriptions, mailings, requests, commands and logs
+    go too.  All of it is published together.
     """
     if run_id and not store:
         raise ValueError("a run_id needs the store that it is recorded in")
-    tables = read_tables(spark, tables_dir, ALL_TABLES)
     if run_id:
-        done = read_log(spark, store).where(F.col("label") == run_id).collect()
+        done = read_log(spark, store).where((F.col("label") == run_id) & F.col("rows_before").isNotNull()).collect()
         if done:
-            kept = {r["table_name"]: r["rows"] for r in done}
-            return counts_frame(spark, row_counts(tables), {t: kept[t] for t in tables})
+            return counts_frame(spark, {r["table_name"]: r["rows_before"] for r in done}, {r["table_name"]: r["rows"] for r in done})
+    side = ("billing_side_rows", "provisioning_side_rows") if side_tables else ()
+    tables = read_tables(spark, tables_dir, (*ALL_TABLES, *side, *(("user_side_rows",) if profile else ())))
     if numbers_file is None:
         numbers_file = fresh_dir(spark, "numbers")
         write_key_list(sample_numbers(tables["accounts"]), numbers_file)
     numbers = read_key_list(spark, numbers_file)
-    result = purge_by_numbers(spark, tables, numbers, keep_options)
+    result = purge_by_numbers(spark, tables, numbers, keep_options or (profile is not None and not cp.PROFILES[profile].delete_options))
+    kept = {t: result.splits[t].kept for t in tables}
+    if profile:
+        gone = cp.user_marks(tables["user_side_rows"], result.splits["logins"].deleted, {profile: cp.PROFILES[profile]})
+        kept["user_side_rows"] = cp.without_rows(tables["user_side_rows"], gone)
+    if side_tables:
+        invoices, nodes = (result.splits[t].deleted.select(F.col(c).alias("key")) for t, c in (("invoices", "id"), ("service_nodes", "lid")))
+        gone = cp.side_rows(tables, result.ids.df, result.numbers.df, invoices, nodes)
+        kept |= {t: cp.without_rows(tables[t], gone) for t in side}
+        kept["payment_transactions"] = cp.without_rows(kept["payment_transactions"], gone, "payment_transactions")
     store = store or fresh_dir(spark, "purge")
     before = row_counts(tables)
-    to_publish = {t: result.splits[t].kept for t in tables}
-    to_publish["purge_status"] = result.status
-    published = {r["table_name"]: r["rows"] for r in publish_tables(to_publish, store, label=run_id).collect()}
-    counts = counts_frame(spark, before, {t: published[t] for t in tables})
-    return counts
+    published = publish_tables(kept | {"purge_status": result.status}, store, run_id, before).collect()
+    return counts_frame(spark, before, {r["table_name"]: r["rows"] for r in published})
 
 
 def _purge_seed_job(spark: SparkSession, tables_dir: str, seeds_of, store: str | None) -> DataFrame:
@@ -277,13 +288,19 @@ def purge_identity(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SU
 
 def purge_provisioning(
     spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFFIX, extra=(RESELLER,), orphan_prefix: str = "9",
-    store: str | None = None,
+    store: str | None = None, others: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Purge service trees by owner number, including numbers with no account.
 
     Returns one row per number: ``purged``, ``not_found`` (no root) or
     ``error`` (a reached node has no physical service; nothing deleted).
+
+    The kept nodes become visible together with the tables of the other
+    namespaces: ``others``, as their own purges leave them, or else as they are
+    in ``tables_dir``.
     """
+    if others is None:
+        others = read_tables(spark, tables_dir, [t for t in CUSTOMER_TABLES if t != "service_nodes"])
     nodes = read_tables(spark, tables_dir, ("service_nodes",))["service_nodes"]
     owners = nodes.select(F.col("fk_account_id").alias("key"))
     numbers = with_extra_keys(
@@ -302,7 +319,8 @@ def purge_provisioning(
     purged = materialize(status.where(F.col("status") == "purged").select(F.col("owner").alias("key")))
     split = cp.provisioning_split(nodes, forest, purged, [])
     store = store or fresh_dir(spark, "provisioning")
-    publish_tables({"service_nodes": split.kept, "provisioning_status": status}, store)
+    status = stored(status, "status")
+    publish_tables(others | {"service_nodes": split.kept, "provisioning_status": status}, store)
     return status
 
 

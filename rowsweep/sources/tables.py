@@ -71,6 +71,31 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Small tables exported together: ``table_name`` says which one a row is from, ``id`` is unique in the file.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "billing_side_rows": _schema(
+        ("id", I64), ("table_name", S), ("fk_invoice_id", S), ("quantity", I32), ("amount", F64), ("number", S),
+        ("customer_id", S), ("created_time", TS), ("status", S), ("fk_order_id", I64), ("fk_customer_id", S),
+        ("item_id", I64), ("action", S), ("channel", S), ("fk_bulk_send_job_id", I64), ("external_id", S), ("entity", S),
+        ("list_name", S), ("fk_mailing_list_id", I64), ("discriminator", S), ("account_id", S), ("logged_at", TS), ("severity", S),
+    ),
+    "provisioning_side_rows": _schema(
+        ("id", I64), ("table_name", S), ("account_id", S), ("requested_at", TS), ("status", S), ("fk_rid", I64),
+        ("command", S), ("fk_dbcmd_id", I64), ("fk_resource_cmd_id", I64), ("fk_logical_service_id", S), ("action", S),
+        ("package_name", S), ("logged_at", TS),
+    ),
+    "user_side_rows": _schema(
+        ("id", I64), ("table_name", S), ("user_name", S), ("created_time", TS), ("user_id", I64), ("role_name", S),
+        ("locked", B), ("last_login_time", TS), ("language", S),
+    ),
+    "catalogue_side_rows": _schema(
+        ("id", I64), ("table_name", S), ("fk_item_id", S), ("months", I32), ("counter_name", S), ("fk_counter_type_id", I64),
+        ("lower_bound", I64), ("upper_bound", I64), ("fk_renewal_period_id", I64), ("fk_counter_range_id", I64), ("amount", F64),
+        ("currency", S), ("property_name", S), ("property_value", S), ("category_id", S), ("category_name", S),
+        ("fk_shop_item_id", S), ("fk_category_id", S),
+    ),
+}
+
 # Tables a customer purge reads and may change, in publication order.
 CUSTOMER_TABLES = (
     "accounts", "account_addresses", "logins", "service_nodes", "account_options",
@@ -109,7 +134,7 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> lis
 
 def conform(name: str, df: DataFrame, declared: T.StructType | None = None) -> DataFrame:
     """Validate ``df`` against the declared schema and order its columns."""
-    declared = declared if declared is not None else SCHEMAS[name]
+    declared = declared if declared is not None else (SCHEMAS | SIDE_SCHEMAS)[name]
     problems = check_schema(name, df.schema, declared)
     if problems:
         raise SchemaMismatch(name, problems)

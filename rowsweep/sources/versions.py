@@ -8,8 +8,9 @@ files appear at job commit).  Readers take the newest version that has log
 records, so they see either all new tables or all previous ones; a failed
 write leaves an unreferenced folder and no record.
 
-Nothing here deletes: a rerun writes a new folder, never over an old one.
-Snapshots are stores whose versions carry an hour label.
+A rerun writes a new folder, never over an old one.  Snapshots are stores whose
+versions carry an hour label.  Only replacing a snapshot removes files, and only
+folders that this process wrote itself; older ones are left for their owner.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ LOG_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("kind", T.StringType()),
+        T.StructField("rows_before", T.LongType()),
     ]
 )
 CHANGES = "_changes"
+#: Version folders that this process wrote.
+_own_folders: set[str] = set()
 
 
 class SnapshotExists(ValueError):
@@ -65,6 +69,7 @@ def _write_versioned(tables: dict[str, DataFrame], folder: str) -> dict[str, str
     from rowsweep.session import run_together
 
     paths = {name: f"{folder}/{name}" for name in tables}
+    _own_folders.add(folder)
     run_together({name: (lambda df=df, p=paths[name]: df.write.mode("errorifexists").parquet(p)) for name, df in tables.items()})
     return paths
 
@@ -78,26 +83,34 @@ def _row_counts(spark: SparkSession, paths: dict[str, str]) -> dict[str, int]:
     return {r["t"]: r["rows"] for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
-def _commit(spark: SparkSession, store: str, version: str, label: str | None, counts: dict[str, int], kinds: dict[str, str]) -> DataFrame:
+def _commit(spark: SparkSession, store: str, versions: list[tuple[str, str | None, dict[str, int], dict[str, int]]]) -> DataFrame:
+    """Make versions ``(version, label, rows, rows_before)`` visible with one append to the log."""
     at = _now()
-    records = [(version, label, at, name, int(rows), kinds.get(name, "table")) for name, rows in counts.items()]
+    records = [
+        (version, label, at, name, int(rows), "changes" if name == CHANGES else "table", before.get(name))
+        for version, label, counts, before in versions
+        for name, rows in counts.items()
+    ]
     log = spark.createDataFrame(records, LOG_SCHEMA)
     log.coalesce(1).write.mode("append").json(f"{store}/{LOG}")
     return log
 
 
-def publish_tables(tables: dict[str, DataFrame], store: str, label: str | None = None) -> DataFrame:
+def publish_tables(
+    tables: dict[str, DataFrame], store: str, label: str | None = None, rows_before: dict[str, int] | None = None
+) -> DataFrame:
     """Write ``tables`` as one new version of ``store`` and make it current.
 
     Returns ``(table_name, rows)`` for the published tables.  If any write
     fails the exception propagates and no commit record is written, so the
-    previous version stays current.
+    previous version stays current.  ``rows_before``, the tables' sizes before
+    the job, are recorded with the version.
     """
     spark = next(iter(tables.values())).sparkSession
     version = f"v{_now().strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     paths = _write_versioned(tables, f"{store}/{version}")
     counts = _row_counts(spark, paths)
-    log = _commit(spark, store, version, label, counts, {})
+    log = _commit(spark, store, [(version, label, counts, rows_before or {})])
     return log.select("table_name", "rows")
 
 
@@ -155,10 +168,38 @@ def snapshot_tables(
         to_write[CHANGES] = changes
     paths = _write_versioned(to_write, f"{dest}/{version}")
     counts = _row_counts(spark, paths)
-    log = _commit(spark, dest, version, label, counts, {CHANGES: "changes"})
+    log = _commit(spark, dest, [(version, label, counts, {})])
     return log.where(F.col("kind") == "table").select("label", "table_name", "rows")
 
 
+def replace_snapshots(spark: SparkSession, dest: str, contents: dict[str, dict[str, DataFrame]]) -> tuple[DataFrame, list[str]]:
+    """Give each label in ``contents`` new tables (the change log under ``_changes``), all labels at once.
+
+    The new files are written beside the old ones, and one append to the log
+    switches every label to them.  If anything fails before that, all labels can
+    still be restored as they were.  Then the old folders go, if this process
+    wrote them; the others are returned, for whoever owns them to remove.
+    Returns the commit records and those folders.
+    """
+    found = {label: current_version(spark, dest, label) for label in contents}
+    unknown = sorted(label for label, version in found.items() if version is None)
+    if unknown:
+        raise UnknownSnapshot(f"no complete snapshots {unknown} in {dest}")
+    old = read_log(spark, dest).where(F.col("label").isin(*contents)).select("version").distinct().collect()
+    versions = {label: f"{label}/{uuid.uuid4().hex[:12]}" for label in contents}
+    paths = {label: _write_versioned(tables, f"{dest}/{versions[label]}") for label, tables in contents.items()}
+    log = _commit(spark, dest, [(versions[label], label, _row_counts(spark, paths[label]), {}) for label in contents])
+    left = []
+    for folder in sorted(f"{dest}/{row['version']}" for row in old):
+        if folder in _own_folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _own_folders.discard(folder)
+        else:
+            left.append(folder)
+    return log, left
+
+
 def restore_snapshot(
     spark: SparkSession, current: dict[str, DataFrame], dest: str, label: str | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame | None]:

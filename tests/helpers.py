@@ -14,7 +14,7 @@ import rowsweep.plans as plans
 TABLES = (
     "accounts", "account_addresses", "logins", "service_nodes", "account_options", "invoices",
     "payments", "payment_transactions", "catalog_items", "shops", "shop_items", "account_changes",
-    "catalogue_side_rows", "user_side_rows",
+    "billing_side_rows", "provisioning_side_rows", "catalogue_side_rows", "user_side_rows",
 )
 SQL_DIR = Path(plans.__file__).parent / "sql"
 

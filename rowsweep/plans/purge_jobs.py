@@ -389,6 +389,18 @@ def product_splits(tables: dict[str, DataFrame], item_seeds: DataFrame) -> tuple
     return splits, [items]
 
 
+def split_products(tables: dict[str, DataFrame], numbers: DataFrame) -> tuple[dict[str, Split], DataFrame]:
+    """Products with the given article numbers (``key``) and their listings, and an outcome for each number."""
+    resolved = select_by_key(tables["catalog_items"], "article_number", "id", numbers)
+    splits, _ = product_splits(tables, resolved.where(F.col("id").isNotNull()))
+    status = resolved.select(
+        "key",
+        F.when(F.col("ambiguous"), F.lit("error")).when(F.col("id").isNull(), F.lit("not_found")).otherwise(F.lit("purged")).alias("status"),
+        F.when(F.col("ambiguous"), F.lit("article number is held by several items")).alias("message"),
+    )
+    return splits, status
+
+
 def sample_articles(items: DataFrame, extra=("NOPE-000",)) -> DataFrame:
     """Distinct article numbers shaped ``XXX-...1`` plus an unknown one."""
     nums = items.where(
@@ -410,14 +422,7 @@ def purge_products(
     if articles_file is None:
         articles_file = fresh_dir(spark, "articles")
         write_key_list(sample_articles(tables["catalog_items"]), articles_file)
-    numbers = read_key_list(spark, articles_file)
-    resolved = select_by_key(tables["catalog_items"], "article_number", "id", numbers)
-    splits, _ = product_splits(tables, resolved.where(F.col("id").isNotNull()))
-    status = resolved.select(
-        "key",
-        F.when(F.col("ambiguous"), F.lit("error")).when(F.col("id").isNull(), F.lit("not_found")).otherwise(F.lit("purged")).alias("status"),
-        F.when(F.col("ambiguous"), F.lit("article number is held by several items")).alias("message"),
-    )
+    splits, status = split_products(tables, read_key_list(spark, articles_file))
     counts, _ = publish_splits(spark, tables, splits, {"product_status": status}, store)
     return counts
 

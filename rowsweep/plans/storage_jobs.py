@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsweep.functions.keys import id_key
 from rowsweep.operators import changelog as cl
+from rowsweep.operators.split import key_set, split_by_keys
+from rowsweep.plans import customer_purge as cp
 from rowsweep.plans.purge_jobs import SAMPLE_SUFFIX, row_counts
 from rowsweep.plans.seeds import numbers_ending_with
 from rowsweep.session import fresh_dir
-from rowsweep.sources.tables import ALL_TABLES, read_tables, read_tables_report
-from rowsweep.sources.versions import publish_tables, read_current, restore_snapshot, snapshot_tables
+from rowsweep.sources.tables import ALL_TABLES, CUSTOMER_TABLES, read_tables, read_tables_report
+from rowsweep.sources.versions import (
+    CHANGES,
+    publish_tables,
+    read_current,
+    read_log,
+    replace_snapshots,
+    restore_snapshot,
+    snapshot_tables,
+)
 
 SNAPSHOT_AT = dt.datetime(2026, 7, 24, 11, 30)
 LOG_FROM = dt.datetime(2026, 7, 20, 0, 0, 0)
 LOG_UNTIL = dt.datetime(2026, 7, 26, 23, 59, 59)
+#: Tables whose pointers are walked, and their keys; a walk needs one row for each key.
+WALKED = {"service_nodes": "lid", "account_options": "id"}
+logger = logging.getLogger(__name__)
 
 
 def read_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +79,6 @@ def restore_roundtrip(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE
     table equals the original as a multiset.
     """
     from rowsweep.plans.purge_jobs import purge_by_numbers
-    from rowsweep.sources.tables import CUSTOMER_TABLES
 
     original = read_tables(spark, tables_dir, tuple(dict.fromkeys(CUSTOMER_TABLES + tuple(names))))
     dest = fresh_dir(spark, "snapshots")
@@ -115,3 +129,58 @@ def restore_into(spark: SparkSession, current: dict[str, DataFrame], dest: str,
         restored["accounts"] = cl.replay_rows(restored["accounts"], changes)
     return publish_tables(restored, store)
 
+
+def _seen_together(snapshots: list[dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """The customer tables of several snapshots, oldest first, as if they were one.
+
+    Of a walked table, rows with the same key count once, as last seen.
+    """
+    out = {}
+    for name in CUSTOMER_TABLES:
+        versions = [s[name] for s in snapshots if name in s]
+        if not versions:
+            raise ValueError(f"no snapshot holds {name}")
+        together = versions[-1]
+        for older in reversed(versions[:-1]):
+            if name in WALKED:
+                older = older.join(together.select(WALKED[name]), WALKED[name], "left_anti").select(older.columns)
+            together = together.unionByName(older, allowMissingColumns=True)
+        out[name] = together
+    return out
+
+
+def erase_from_snapshots(spark: SparkSession, dest: str, numbers: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """Erase customers from finished snapshots and their change logs, so that no restore brings them back.
+
+    ``numbers`` (``key``) are account numbers.  The rules of the customer purge
+    are judged over all ``labels`` together (by default every snapshot in
+    ``dest``), so a payment goes from an old snapshot even if its invoice is only
+    in a newer one.  Numbers that a purge would refuse stay in all of them.
+
+    All snapshots switch to their new files at once, under their own labels; if
+    anything fails before, they can be restored as they were.  The old files go
+    afterwards, as ``replace_snapshots`` describes; a warning names those left.
+    Returns the rows deleted from and kept in each table of each label.
+    """
+    if labels is None:
+        labels = [r["label"] for r in read_log(spark, dest).where(F.col("label").isNotNull()).select("label").distinct().collect()]
+    held = {label: restore_snapshot(spark, {}, dest, label) for label in sorted(labels)}
+    together = _seen_together([tables for tables, _ in held.values()])
+    seeds, refused = cp.resolve_numbers(together["accounts"].select("id", "name").distinct(), numbers)
+    result = cp.purge_customers(together, seeds, refused)
+    key = {t: df.columns[0] for t, df in together.items()} | {"logins": id_key("fk_account_id")}
+    gone = {t: key_set(result.splits[t].deleted, key[t]) for t in CUSTOMER_TABLES}
+    before, contents = {}, {}
+    for label, (tables, changes) in held.items():
+        contents[label] = {t: split_by_keys(df, key[t], gone[t]).kept if t in gone else df for t, df in tables.items()}
+        everything = dict(tables)
+        if changes is not None:
+            contents[label][CHANGES] = split_by_keys(changes, "account_id", result.ids).kept
+            everything[CHANGES] = changes
+        before[label] = row_counts(everything)
+    records, left = replace_snapshots(spark, dest, contents)
+    if left:
+        logger.warning("replaced snapshot folders that still hold the erased rows: %s", ", ".join(left))
+    rows = [(r["label"], r["table_name"], before[r["label"]][r["table_name"]], r["rows"]) for r in records.collect()]
+    rows = [(label, "account_changes" if t == CHANGES else t, n - kept, kept) for label, t, n, kept in rows]
+    return spark.createDataFrame(rows, "label string, table_name string, rows_deleted bigint, rows_kept bigint")

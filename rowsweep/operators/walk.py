@@ -8,10 +8,11 @@ pointer's pointer, doubling the distance covered.  A round is one join of
 the state with itself, and its result is written as a table under the work
 folder, so lineage stays short and a lost executor costs one round.
 
-``climb`` labels every node with where its upward walk ends; it is linear in
-the number of nodes per round.  ``functional_paths`` enumerates every node
-reached from every start, with its hop count; its size is the size of that
-answer, so it suits short chains and ancestor lists.
+``climb`` labels every node with where its upward walk ends, and
+``subtree_sums`` adds up values over everything below each node; both are linear
+in the number of nodes per round.  ``paths_from`` lists what the given starts
+reach, ``functional_paths`` what every node reaches, with hop counts; their size
+is that of the answer.
 """
 
 from __future__ import annotations
@@ -119,6 +120,73 @@ def reachable(nodes: DataFrame, id_col: str, next_col: str, starts: DataFrame) -
         jumps = _round(jumps.join(further, F.col("next") == F.col("via")).select("id", F.col("after").alias("next")))
 
 
+def subtree_sums(nodes: DataFrame, id_col: str, parent_col: str, values: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(id_col, *values)``: each node's values added up over itself and all nodes below it.
+
+    In round k every node hands what it has gathered to the node 2^k above it.
+    It has then gathered all that lies less than 2^(k+1) below it, each node once,
+    so no list of ancestors is made.  A parent that names no node, or the node
+    itself, ends the walk.  Also returns the ids whose way up never ends; only of
+    those that lie on a cycle the sums mean nothing.
+    """
+    up = nodes.select(F.col(id_col).alias("known"))
+    state = nodes.join(up, (F.col(parent_col) == F.col("known")) & (F.col(parent_col) != F.col(id_col)), "left")
+    state = _round(state.select(id_col, F.col("known").alias("up"), *values))
+    total, live = _sizes(state, F.col("up").isNotNull())
+    for _ in range(math.ceil(math.log2(max(total, 2))) + 1):
+        if not live:
+            break
+        given = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("to")).agg(*(F.sum(v).alias(f"__{v}") for v in values))
+        above = state.where(F.col("up").isNotNull()).select(F.col(id_col).alias("via"), F.col("up").alias("further"))
+        state = _round(
+            state.join(given, F.col(id_col) == F.col("to"), "left")
+            .join(above, F.col("up") == F.col("via"), "left")
+            .select(id_col, F.col("further").alias("up"), *((F.col(v) + F.coalesce(f"__{v}", F.lit(0))).alias(v) for v in values))
+        )
+        _, live = _sizes(state, F.col("up").isNotNull())
+    return state.select(id_col, *values), state.where(F.col("up").isNotNull()).select(id_col)
+
+
+def paths_from(nodes: DataFrame, id_col: str, next_col: str, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every node that the ``starts`` (``key``) reach by following ``next_col``.
+
+    A walk stops at a null pointer, at one that names no node, or before a node
+    it has reached already.  Returns ``paths(start, node, hop)``, the start itself
+    at hop 0, and ``ends(start, length, end)``, where ``end`` is ``null``,
+    ``missing`` or ``cycle``; a start that names no node has length 0.
+
+    Round k shifts all paths by the stored jumps of 2^k links, so only the
+    requested starts have paths, and each round works on one row for each node
+    and on the answer so far.
+    """
+    links = nodes.select(F.col(id_col).alias("id"), F.col(next_col).alias("next"))
+    ids = links.select(F.col("id").alias("known"))
+    links = _round(links.join(ids, F.col("next") == F.col("known"), "left"))
+    jumps = links.where(F.col("known").isNotNull()).select("id", "next")
+    starts = starts.select(F.col("key").alias("start")).where(F.col("start").isNotNull()).distinct()
+    paths = _round(
+        starts.join(links, F.col("start") == F.col("id"), "left_semi").select("start", F.col("start").alias("node"), F.lit(0).alias("hop"))
+    )
+    step = 1
+    while True:
+        ahead = paths.join(jumps, F.col("node") == F.col("id")).select("start", F.col("next").alias("node"), (F.col("hop") + step).alias("hop"))
+        new = ahead.groupBy("start", "node").agg(F.min("hop").alias("hop")).join(paths, ["start", "node"], "left_anti")
+        new = _round(new)
+        if new.isEmpty():
+            break
+        paths = _round(paths.unionByName(new))
+        further = jumps.select(F.col("id").alias("via"), F.col("next").alias("after"))
+        jumps = _round(jumps.join(further, F.col("next") == F.col("via")).select("id", F.col("after").alias("next")))
+        step *= 2
+    last = paths.groupBy("start").agg(F.max(F.struct("hop", "node")).alias("last"))
+    how = F.when(F.col("next").isNull(), F.lit(NULL_END)).when(F.col("known").isNull(), F.lit(MISSING_END)).otherwise(F.lit(CYCLE))
+    ends = last.join(links, F.col("last.node") == F.col("id")).select("start", (F.col("last.hop") + 1).alias("length"), how.alias("end"))
+    ends = starts.join(ends, "start", "left").select(
+        "start", F.coalesce("length", F.lit(0)).alias("length"), F.coalesce("end", F.lit(MISSING_END)).alias("end")
+    )
+    return paths, ends
+
+
 NULL_END, MISSING_END = "null", "missing"
 
 

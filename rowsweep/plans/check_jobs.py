@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rowsweep.functions.keys import PROTECTED_ACCOUNT, id_key, username_key
 from rowsweep.operators.split import Split
+from rowsweep.operators.walk import paths_from, subtree_sums
 from rowsweep.plans import customer_purge as cp
-from rowsweep.plans.graph_jobs import ancestor_paths
 from rowsweep.plans.purge_jobs import RESELLER
 from rowsweep.plans.seeds import keys_frame
 from rowsweep.session import fresh_dir, stored
@@ -161,59 +161,60 @@ def account_export(spark: SparkSession, tables_dir: str, numbers=("100233", RESE
     return reduce(DataFrame.unionByName, parts)
 
 
+def _listed_subtrees(accounts: DataFrame, below: DataFrame) -> DataFrame:
+    """``(reseller_id, member)``: the accounts ``below`` with each account above them, and with themselves."""
+    paths, _ = paths_from(accounts, "id", "fk_parent_account_id", below.select(F.col("id").alias("key")))
+    return paths.select(F.col("node").alias("reseller_id"), F.col("start").alias("member"))
+
+
 def reseller_subtree_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a purge of each reseller with all its descendants would delete.
 
-    Counts are aggregated per account first and then summed over each
-    reseller's members, so no table row is repeated per reseller.
+    Rows are counted for each account first, and the counts are added up along
+    the parent links.  Only two rare kinds of accounts are listed with those
+    above them: holders of a number that others also hold, whose service trees
+    count once for a reseller, and accounts whose parents form a cycle.
     """
     t = read_tables(spark, tables_dir, ("accounts", "logins", "invoices", "payments", "service_nodes"))
-    accounts = t["accounts"]
-    below = ancestor_paths(accounts)
-    resellers = below.select(F.col("ancestor_id").alias("reseller_id")).distinct().join(
-        accounts.where(F.col("name") == PROTECTED_ACCOUNT).select(F.col("id").alias("reseller_id")), "reseller_id", "left_anti"
-    )
-    members = resellers.select("reseller_id", F.col("reseller_id").alias("member")).unionByName(
-        below.join(resellers, F.col("ancestor_id") == F.col("reseller_id"), "left_semi").select(
-            F.col("ancestor_id").alias("reseller_id"), F.col("descendant_id").alias("member")
-        )
-    ).distinct()
-    members = stored(members)
-    names = accounts.select(F.col("id").alias("member"), "name")
-    logins = t["logins"].groupBy(id_key("fk_account_id").alias("cid")).agg(F.count(F.lit(1)).alias("logins"))
-    inv = t["invoices"].select("id", "customer_id")
-    invoices = inv.groupBy(F.col("customer_id").alias("member")).agg(F.count(F.lit(1)).alias("invoices"))
-    pays = t["payments"].groupBy("fk_invoice_id").agg(F.count(F.lit(1)).alias("p")).join(
-        inv, F.col("fk_invoice_id") == F.col("id")
-    ).groupBy(F.col("customer_id").alias("member")).agg(F.sum("p").alias("payments"))
+    accounts = t["accounts"].select("id", "name", "fk_parent_account_id")
+    one = F.count(F.lit(1))
+    paid = t["payments"].where(F.col("fk_invoice_id").isNotNull()).groupBy("fk_invoice_id").agg(one.alias("p"))
+    billed = t["invoices"].select("id", "customer_id").join(paid, F.col("id") == F.col("fk_invoice_id"), "left")
+    billed = billed.groupBy(F.col("customer_id").alias("of")).agg(one.alias("invoices"), F.sum(F.coalesce("p", F.lit(0))).alias("payments"))
+    logins = t["logins"].groupBy(id_key("fk_account_id").alias("cid")).agg(one.alias("logins"))
     forest = cp.label_forest(t["service_nodes"], accounts.select(F.col("name").alias("key")))
-    nodes = forest.where(F.col("rooted")).groupBy(F.col("owner").alias("name")).agg(F.count(F.lit(1)).alias("service_nodes"))
-    per_member = (
-        members.join(invoices, "member", "left")
-        .join(pays, "member", "left")
-        .join(logins, id_key("member") == F.col("cid"), "left")
-        .groupBy("reseller_id")
-        .agg(
-            F.count(F.lit(1)).alias("accounts"),
-            F.coalesce(F.sum("logins"), F.lit(0)).alias("logins"),
-            F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"),
-            F.coalesce(F.sum("payments"), F.lit(0)).alias("payments"),
-        )
-    )
-    per_name = (
-        members.join(names, "member").where(F.col("name").isNotNull()).select("reseller_id", "name").distinct()
-        .join(nodes, "name").groupBy("reseller_id").agg(F.sum("service_nodes").alias("service_nodes"))
+    trees = forest.where(F.col("rooted")).groupBy("owner").agg(one.alias("service_nodes"))
+    holders = accounts.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("held")).agg(one.alias("holders"))
+    trees = stored(trees.join(holders, F.col("owner") == F.col("held")).select("owner", "service_nodes", "holders"), "trees")
+    counts = ["accounts", "logins", "invoices", "payments", "service_nodes"]
+    alone = trees.where(F.col("holders") == 1).drop("holders")
+    each = (
+        accounts.withColumn("accounts", F.lit(1).cast("long"))
+        .join(billed, F.col("id") == F.col("of"), "left")
+        .join(logins, id_key("id") == F.col("cid"), "left")
+        .join(alone, F.col("name") == F.col("owner"), "left")
+        .select("id", "name", "fk_parent_account_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))
     )
-    return per_member.join(per_name, "reseller_id", "left").select(
-        "reseller_id",
-        F.col("accounts").cast("bigint"),
-        F.col("logins").cast("bigint"),
-        F.col("invoices").cast("bigint"),
-        F.col("payments").cast("bigint"),
-        F.coalesce("service_nodes", F.lit(0)).cast("bigint").alias("service_nodes"),
+    each = stored(each, "counts")
+    sums, cyclic = subtree_sums(each, "id", "fk_parent_account_id", counts)
+    if not cyclic.isEmpty():
+        members = _listed_subtrees(accounts, cyclic).join(each.select(F.col("id").alias("member"), *counts), "member")
+        listed = members.groupBy(F.col("reseller_id").alias("id")).agg(*(F.sum(c).alias(c) for c in counts))
+        sums = sums.join(cyclic, "id", "left_anti").unionByName(listed)
+    common = trees.where(F.col("holders") > 1)
+    sharing = accounts.join(common, F.col("name") == F.col("owner")).select("id", "name", F.col("service_nodes").alias("common"))
+    extra = _listed_subtrees(accounts, sharing).join(sharing, F.col("member") == F.col("id")).select("reseller_id", "name", "common").distinct()
+    extra = extra.groupBy("reseller_id").agg(F.sum("common").alias("common"))
+    parents = accounts.where(F.col("fk_parent_account_id") != F.col("id")).select(F.col("fk_parent_account_id").alias("id")).distinct()
+    protected = accounts.where(F.col("name") == PROTECTED_ACCOUNT).select("id")
+    return (
+        sums.join(parents, "id", "left_semi").join(protected, "id", "left_anti").withColumnRenamed("id", "reseller_id")
+        .join(extra, "reseller_id", "left")
+        .select("reseller_id", *counts[:-1], (F.col("service_nodes") + F.coalesce("common", F.lit(0))).alias("service_nodes"))
     )
 
 
+
 QUIET_SINCE = dt.datetime(2026, 12, 1)
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsweep.operators.components import min_label_components
-from rowsweep.operators.walk import BLOCKED, BROKEN, CYCLE, ROOT, climb, functional_paths
+from rowsweep.operators.walk import BLOCKED, BROKEN, CYCLE, ROOT, climb, functional_paths, paths_from
 from rowsweep.plans import customer_purge as cp
 from rowsweep.plans.purge_jobs import RESELLER, SAMPLE_SUFFIX, UNKNOWN_NUMBER
 from rowsweep.plans.seeds import numbers_ending_with, with_extra_keys
+from rowsweep.session import stored
 from rowsweep.sources.tables import read_table
 
 
@@ -57,8 +58,8 @@ def sample_owners(nodes: DataFrame, suffix: str = SAMPLE_SUFFIX, extra=(RESELLER
 def expand_hierarchy(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFFIX, extra=(RESELLER,)) -> DataFrame:
     """Nodes reached from the owners' roots through same-owner children, with levels."""
     nodes = read_table(spark, tables_dir, "service_nodes")
-    forest = cp.label_forest(nodes)
-    return cp.reached_nodes(forest, sample_owners(nodes, suffix, extra)).select("lid", "fk_sid", "owner", "level")
+    owners = stored(sample_owners(nodes, suffix, extra), "keys")
+    return cp.reached_nodes(cp.label_forest(nodes, owners), owners).select("lid", "fk_sid", "owner", "level")
 
 
 def hierarchy_depth(
@@ -66,8 +67,8 @@ def hierarchy_depth(
 ) -> DataFrame:
     """Deepest tree level and reached node count per owner (null level if no tree)."""
     nodes = read_table(spark, tables_dir, "service_nodes")
-    owners = sample_owners(nodes, suffix, extra)
-    reached = cp.reached_nodes(cp.label_forest(nodes), owners)
+    owners = stored(sample_owners(nodes, suffix, extra), "keys")
+    reached = cp.reached_nodes(cp.label_forest(nodes, owners), owners)
     agg = reached.groupBy(F.col("owner").alias("key")).agg(
         F.max("level").alias("max_level"), F.count(F.lit(1)).alias("nodes")
     )
@@ -103,17 +104,12 @@ def cross_owner_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def options_chains(accounts: DataFrame, options: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per account: every options row reached from its head, and how the chain ends."""
-    paths, ends = functional_paths(options, "id", "fk_subaccount_options_id")
     heads = accounts.where(F.col("fk_account_options_id").isNotNull()).select(
         F.col("id").alias("account_id"), F.col("fk_account_options_id").alias("head")
     )
+    paths, ends = paths_from(options, "id", "fk_subaccount_options_id", heads.select(F.col("head").alias("key")))
     reached = heads.join(paths, F.col("head") == F.col("start")).select("account_id", F.col("node").alias("id"), "hop")
-    how = heads.join(ends, F.col("head") == F.col("start"), "left").select(
-        "account_id",
-        F.coalesce(F.col("length"), F.lit(0)).alias("length"),
-        F.coalesce(F.col("end"), F.lit("missing")).alias("end"),
-    )
-    return reached, how
+    return reached, heads.join(ends, F.col("head") == F.col("start")).select("account_id", "length", "end")
 
 
 def follow_chain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,28 +122,29 @@ def parent_keys(children: DataFrame, fk_cols: list[str]) -> KeySet:
     return key_set(children.select(F.explode(F.array(*[F.col(c) for c in fk_cols])).alias("k")), "k")
 
 
-def flag_rules(df: DataFrame, rules: list[tuple[str, Column, KeySet, Column | None]]) -> DataFrame:
+def flag_rules(df: DataFrame, rules: list[tuple[str, Column, KeySet, Column | None]], id_col: str = "id") -> DataFrame:
     """Add one boolean column per rule telling whether the rule reaches the row.
 
     A rule is ``(flag_name, expr, keys, guard)``: the row matches when
-    ``guard`` holds (if given) and ``expr`` is in ``keys``.  Each rule is a
-    left join to a distinct key set, so rows are neither lost nor repeated,
-    and no join carries an OR condition.
+    ``guard`` holds (if given) and ``expr`` is in ``keys``.  Each rule joins only
+    the rows whose own reference is set, so rows without one never meet in a
+    single task, and no join carries an OR condition.  What the rules find comes
+    back by ``id_col``, which no two rows share.
     """
-    out = df
-    for i, (name, expr, keys, guard) in enumerate(rules):
-        probe = f"__probe{i}"
-        side = keys.side().select(F.col("key").alias(probe), F.lit(True).alias(name))
-        join_expr = expr if guard is None else F.when(guard, expr)
-        out = out.withColumn(probe, join_expr).join(side, probe, "left").drop(probe)
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-    return out
+    found = []
+    for name, expr, keys, guard in rules:
+        able = df.where(expr.isNotNull() if guard is None else expr.isNotNull() & guard)
+        side = keys.side().select(F.col("key").alias("__key"))
+        found.append(able.join(side, expr == F.col("__key"), "left_semi").select(F.col(id_col).alias("__id"), F.lit(name).alias("__rule")))
+    flags = reduce(DataFrame.unionByName, found).groupBy("__id").agg(*(F.bool_or(F.col("__rule") == r[0]).alias(r[0]) for r in rules))
+    marked = df.join(flags, F.col(id_col) == F.col("__id"), "left")
+    return marked.select(*df.columns, *(F.coalesce(r[0], F.lit(False)).alias(r[0]) for r in rules))
 
 
-def split_any_rule(df: DataFrame, rules: list[tuple[str, Column, KeySet, Column | None]]) -> Split:
+def split_any_rule(df: DataFrame, rules: list[tuple[str, Column, KeySet, Column | None]], id_col: str = "id") -> Split:
     """Delete a row once if any rule reaches it (several rules may)."""
     names = [r[0] for r in rules]
-    flagged = flag_rules(df, rules)
+    flagged = flag_rules(df, rules, id_col)
     hit = reduce(lambda a, b: a | b, [F.col(n) for n in names])
     return Split(
         kept=flagged.where(~hit).drop(*names),

@@ -47,23 +47,19 @@ def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reference column: rows whose non-null value names no row, and nulls."""
     names = sorted({r[0] for r in REFERENCES} | {r[2] for r in REFERENCES})
     t = read_tables(spark, tables_dir, names)
+    counted = lambda rows, table, col, kind: rows.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(kind).alias("kind"), "n"
+    )
     parts = []
     for table, col, target, tcol, ci in REFERENCES:
-        targets = t[target].select(_ref(tcol, ci).alias("__t")).distinct()
-        flagged = t[table].select(_ref(col, ci).alias("__v")).join(
-            targets.withColumn("__hit", F.lit(True)), F.col("__v") == F.col("__t"), "left"
-        )
-        parts.append(
-            flagged.agg(
-                F.sum((F.col("__v").isNotNull() & F.col("__hit").isNull()).cast("long")).alias("dangling_rows"),
-                F.sum(F.col("__v").isNull().cast("long")).alias("null_rows"),
-            ).select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                F.coalesce("dangling_rows", F.lit(0)).alias("dangling_rows"),
-                F.coalesce("null_rows", F.lit(0)).alias("null_rows"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        # Only rows whose reference is set are joined; the others would all meet in one task.
+        named = t[table].where(F.col(col).isNotNull()).select(_ref(col, ci).alias("v"))
+        missing = named.join(t[target].select(_ref(tcol, ci).alias("known")), F.col("v") == F.col("known"), "left_anti")
+        parts += [counted(missing, table, col, "dangling"), counted(t[table].where(F.col(col).isNull()), table, col, "null")]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(
+        F.sum(F.when(F.col("kind") == "dangling", F.col("n")).otherwise(0)).alias("dangling_rows"),
+        F.sum(F.when(F.col("kind") == "null", F.col("n")).otherwise(0)).alias("null_rows"),
+    )
 
 
 def quarantine_logins(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -104,16 +100,13 @@ def delete_dangling_rows(spark: SparkSession, tables_dir: str, store: str | None
     t = read_tables(spark, tables_dir, ("accounts", "logins", "catalog_items", "shops", "shop_items", "invoices", "payments"))
 
     def split_missing(df: DataFrame, checks: list[tuple[str, DataFrame, bool]]) -> Split:
-        flagged = df
-        lost = []
-        for i, (col, targets, ci) in enumerate(checks):
-            flag = f"__ok{i}"
-            keys = targets.select(F.col(targets.columns[0]).alias(f"__k{i}")).distinct().withColumn(flag, F.lit(True))
-            flagged = flagged.join(keys, _ref(col, ci) == F.col(f"__k{i}"), "left").drop(f"__k{i}")
-            lost.append(F.col(col).isNotNull() & F.col(flag).isNull())
-        gone = reduce(lambda a, b: a | b, lost)
-        flags = [f"__ok{i}" for i in range(len(checks))]
-        return Split(kept=flagged.where(~gone).drop(*flags), deleted=flagged.where(gone).drop(*flags))
+        kept, lost = df, []
+        for col, targets, ci in checks:
+            keys = targets.select(F.col(targets.columns[0]).alias("__known"))
+            found, named = _ref(col, ci) == F.col("__known"), kept.where(F.col(col).isNotNull())
+            lost.append(named.join(keys, found, "left_anti"))
+            kept = kept.where(F.col(col).isNull()).unionByName(named.join(keys, found, "left_semi"))
+        return Split(kept=kept, deleted=reduce(DataFrame.unionByName, lost))
 
     splits = {
         "logins": split_missing(t["logins"], [("fk_account_id", t["accounts"].select(id_key("id")), True)]),

@@ -179,9 +179,8 @@ def linked_payment_rules(payments: DataFrame, invoice_keys: KeySet) -> tuple[lis
     moved to one; ``reversal``: it has no invoice and reverses a payment on
     one (one hop only).
     """
-    paid_on = key_set(
-        payments.join(invoice_keys.side(), F.col("fk_invoice_id") == F.col("key"), "left_semi"), "id"
-    )
+    set_ones = payments.where(F.col("fk_invoice_id").isNotNull())
+    paid_on = key_set(set_ones.join(invoice_keys.side(), F.col("fk_invoice_id") == F.col("key"), "left_semi"), "id")
     rules = [
         ("invoice", F.col("fk_invoice_id"), invoice_keys, None),
         ("moved", F.col("new_invoice_id"), invoice_keys, None),

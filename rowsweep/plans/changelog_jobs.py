@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from rowsweep.functions.keys import op_kind
 from rowsweep.operators import changelog as cl
-from rowsweep.session import fresh_dir
+from rowsweep.session import fresh_dir, stored
 from rowsweep.sources.tables import read_table
-from rowsweep.sources.versions import publish_tables
+from rowsweep.sources.versions import publish_tables, read_current
 
 AUDIT_MOMENT = dt.datetime(2025, 6, 30, 23, 59, 59)
 LOG_HORIZON = dt.datetime(2027, 1, 1)
 LATENESS_SECONDS = 3600
+#: What a replay publishes: the accounts, the last change of each, and the log position that they include.
+REPLAYED, LAST_CHANGES, POSITION = "accounts_replayed", "account_last_changes", "replay_position"
+LAST_COLUMNS = ("account_id", "ts", "seq", "op", "name", "status")
 DELAY_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
@@ -24,12 +27,25 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_changes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Apply the change log to the account table and publish the result."""
-    accounts = read_table(spark, tables_dir, "accounts")
-    replayed = cl.replay(accounts, _changes(spark, tables_dir))
+    """Apply the change log to the account table, publish the result and return it.
+
+    The last change of each account and the log position reached are published
+    with it.  With a ``store`` that holds them, only changes after that position
+    are read; one that happened long ago but arrived late is among them, and
+    wins or loses by its own time.  The result equals a replay of the whole log.
+    """
+    accounts, changes = read_table(spark, tables_dir, "accounts"), _changes(spark, tables_dir)
     store = store or fresh_dir(spark, "replay")
-    publish_tables({"accounts_replayed": replayed}, store)
-    return replayed
+    before = read_current(spark, store)
+    position = before[POSITION].first()["seq"] if POSITION in before else None
+    if position is not None:
+        changes = changes.where(F.col("seq") > position)
+    reached = changes.agg(F.max("seq")).first()[0]
+    last = changes if position is None else changes.select(*LAST_COLUMNS).unionByName(before[LAST_CHANGES].select(*LAST_COLUMNS))
+    last = stored(cl.winners(last), "changes")
+    reached = spark.createDataFrame([(position if reached is None else reached,)], "seq long")
+    publish_tables({REPLAYED: cl.replay(accounts, last), LAST_CHANGES: last, POSITION: reached}, store)
+    return read_current(spark, store)[REPLAYED]
 
 
 def dedup_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

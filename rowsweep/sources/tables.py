@@ -102,6 +102,12 @@ CUSTOMER_TABLES = (
     "invoices", "payments", "payment_transactions",
 )
 ALL_TABLES = tuple(SCHEMAS)
+# Column by which a purge finds the rows of each table; files ordered by it can be skipped.
+PURGE_KEYS = {
+    "accounts": "name", "account_addresses": "id", "logins": "fk_account_id", "service_nodes": "fk_account_id",
+    "account_options": "id", "invoices": "customer_id", "payments": "fk_invoice_id",
+    "payment_transactions": "transaction_reference", "account_changes": "account_id",
+}
 
 
 class SchemaMismatch(ValueError):

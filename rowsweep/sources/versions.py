@@ -233,28 +233,35 @@ def compact_tables(
     store: str,
     exclude: tuple[str, ...] | list[str] = (),
     target_bytes: int = 128 * 1024 * 1024,
+    sort_by: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rewrite each table outside ``exclude`` into files of about ``target_bytes``.
 
-    The new files are written as a new version of ``store`` (one commit per
-    table, so each table switches atomically); the input files stay.  Rows
-    are unchanged as a multiset.  Output is merged with ``coalesce``, which
-    groups input splits into the target number of tasks without a shuffle.
-    Returns ``(table_name, rows, files_before, files_after)``.
+    The new files are published together as a new version of ``store``; the
+    input files stay.  Rows are unchanged as a multiset.  A table in ``sort_by``
+    is ordered by that column, so that the files' statistics let a purge or a
+    lookup of a few keys skip most of them; the others are merged with
+    ``coalesce``, which needs no shuffle.  Returns ``(table_name, rows,
+    files_before, files_after)``.
     """
-    out = []
+    sort_by = sort_by or {}
+    before = {name: file_stats(spark, path) for name, path in locations.items()}
+    merged = {}
     for name, path in locations.items():
-        df = spark.read.parquet(path)
-        before, size = file_stats(spark, path)
         if name in exclude:
-            rows = df.count()
-            out.append((name, rows, before, before))
             continue
+        files, size = before[name]
         n = max(1, math.ceil(size / target_bytes))
-        published = publish_tables({name: df.coalesce(min(n, max(before, 1)))}, store)
-        rows = published.collect()[0]["rows"]
+        df = spark.read.parquet(path)
+        if name in sort_by:
+            merged[name] = df.repartitionByRange(n, sort_by[name]).sortWithinPartitions(sort_by[name])
+        else:
+            merged[name] = df.coalesce(min(n, max(files, 1)))
+    rows = _row_counts(spark, {name: path for name, path in locations.items() if name in exclude}) if exclude else {}
+    after = {name: before[name][0] for name in rows}
+    if merged:
+        rows |= {r["table_name"]: r["rows"] for r in publish_tables(merged, store).collect()}
         version = current_version(spark, store)
-        after, _ = file_stats(spark, f"{store}/{version}/{name}")
-        out.append((name, int(rows), before, after))
-    schema = "table_name string, rows bigint, files_before bigint, files_after bigint"
-    return spark.createDataFrame(out, schema)
+        after |= {name: file_stats(spark, f"{store}/{version}/{name}")[0] for name in merged}
+    out = [(name, int(rows[name]), before[name][0], after[name]) for name in locations]
+    return spark.createDataFrame(out, "table_name string, rows bigint, files_before bigint, files_after bigint")

@@ -147,6 +147,24 @@ def subtree_sums(nodes: DataFrame, id_col: str, parent_col: str, values: list[st
     return state.select(id_col, *values), state.where(F.col("up").isNotNull()).select(id_col)
 
 
+def at_or_below(nodes: DataFrame, id_col: str, parent_col: str, tops: DataFrame) -> DataFrame:
+    """``key``: the ``tops`` (``key``) among the nodes, and every node below one of them, at any depth."""
+    tops = tops.select(F.col("key").alias("top")).distinct()
+    state = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("up")).join(tops, F.col("id") == F.col("top"), "left")
+    state = _round(state.select("id", "up", F.col("top").isNotNull().alias("inside")))
+    pending = F.col("up").isNotNull() & ~F.col("inside")
+    total, live = _sizes(state, pending)
+    for _ in range(math.ceil(math.log2(max(total, 2))) + 1):  # more only go round in a cycle
+        if not live:
+            break
+        above = state.select(F.col("id").alias("via"), F.col("up").alias("further"), F.col("inside").alias("found"))
+        moved = state.where(pending).join(above, F.col("up") == F.col("via"), "left")
+        moved = moved.select("id", F.col("further").alias("up"), F.coalesce("found", F.lit(False)).alias("inside"))
+        state = _round(state.where(~pending).unionByName(moved))
+        _, live = _sizes(state, pending)
+    return state.where("inside").select(F.col("id").alias("key"))
+
+
 def paths_from(nodes: DataFrame, id_col: str, next_col: str, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every node that the ``starts`` (``key``) reach by following ``next_col``.
 

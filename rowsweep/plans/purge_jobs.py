@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsweep.functions.keys import id_key
@@ -172,18 +172,9 @@ def purge_status(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFF
     return result.status
 
 
-def first_column_text(table: str):
-    """A row's first column as text: decimal ids, login account ids lower-cased."""
-    return {
-        "accounts": lambda: F.col("id"),
-        "account_addresses": lambda: F.col("id"),
-        "logins": lambda: id_key("fk_account_id"),
-        "service_nodes": lambda: F.col("lid"),
-        "account_options": lambda: F.col("id"),
-        "invoices": lambda: F.col("id"),
-        "payments": lambda: F.col("id").cast("string"),
-        "payment_transactions": lambda: F.col("id").cast("string"),
-    }[table]()
+def first_column_text(table: str) -> Column:
+    """A row's first column as text, by which a purge finds it again: ids, and account ids in lower case for logins."""
+    return id_key("fk_account_id") if table == "logins" else F.col("lid" if table == "service_nodes" else "id").cast("string")
 
 
 def purge_preview(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFFIX, extra=(RESELLER,)) -> DataFrame:

@@ -9,11 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsweep.functions.keys import id_key
 from rowsweep.operators import changelog as cl
 from rowsweep.operators.split import key_set, split_by_keys
 from rowsweep.plans import customer_purge as cp
-from rowsweep.plans.purge_jobs import SAMPLE_SUFFIX, row_counts
+from rowsweep.plans.purge_jobs import SAMPLE_SUFFIX, first_column_text, row_counts
 from rowsweep.plans.seeds import numbers_ending_with
 from rowsweep.session import fresh_dir
 from rowsweep.sources.tables import ALL_TABLES, CUSTOMER_TABLES, read_tables, read_tables_report
@@ -168,11 +167,10 @@ def erase_from_snapshots(spark: SparkSession, dest: str, numbers: DataFrame, lab
     together = _seen_together([tables for tables, _ in held.values()])
     seeds, refused = cp.resolve_numbers(together["accounts"].select("id", "name").distinct(), numbers)
     result = cp.purge_customers(together, seeds, refused)
-    key = {t: df.columns[0] for t, df in together.items()} | {"logins": id_key("fk_account_id")}
-    gone = {t: key_set(result.splits[t].deleted, key[t]) for t in CUSTOMER_TABLES}
+    gone = {t: key_set(result.splits[t].deleted, first_column_text(t)) for t in CUSTOMER_TABLES}
     before, contents = {}, {}
     for label, (tables, changes) in held.items():
-        contents[label] = {t: split_by_keys(df, key[t], gone[t]).kept if t in gone else df for t, df in tables.items()}
+        contents[label] = {t: split_by_keys(df, first_column_text(t), gone[t]).kept if t in gone else df for t, df in tables.items()}
         everything = dict(tables)
         if changes is not None:
             contents[label][CHANGES] = split_by_keys(changes, "account_id", result.ids).kept

@@ -31,6 +31,18 @@ def is_committed(spark: SparkSession, store: str, epoch_id: int) -> bool:
     return read_log(spark, store).where(F.col("label") == epoch_label(epoch_id)).limit(1).count() > 0
 
 
+def skip_committed(store: str, epoch_id: int, batch: DataFrame) -> bool:
+    """Whether a batch was published before a restart.
+
+    If so its rows are read to the end all the same: that is what brings the
+    stream's state forward, and Spark refuses to go on from a batch without it.
+    """
+    if not is_committed(batch.sparkSession, store, epoch_id):
+        return False
+    batch.write.format("noop").mode("overwrite").save()
+    return True
+
+
 def commit_epoch(store: str, epoch_id: int, tables: dict[str, DataFrame]) -> None:
     publish_tables(tables, store, label=epoch_label(epoch_id))
 

@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 
 from rowsweep.functions.keys import op_kind
 from rowsweep.operators.changelog import DELETE
+from rowsweep.operators.split import key_set, split_by_keys
 from rowsweep.plans import customer_purge as cp
+from rowsweep.plans.purge_jobs import counts_frame, first_column_text, row_counts
+from rowsweep.session import stored
 from rowsweep.sources.tables import SCHEMAS
 from rowsweep.streaming import epochs
 
@@ -48,7 +51,7 @@ def replay_changes_stream(
     base = base.select("id", "name", "status")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if epochs.is_committed(spark, store, epoch_id):
+        if epochs.skip_committed(store, epoch_id, batch):
             return
         current = epochs.latest_or(spark, store, "accounts", base)
         upd = batch.select(F.col("account_id").alias("id"), "w.op", "w.name", "w.status")
@@ -69,7 +72,6 @@ COUNT_SCHEMA = T.StructType(
         T.StructField("changes", T.LongType()),
     ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("seq", T.LongType())])
 
 
 def daily_change_counts_stream(
@@ -77,69 +79,52 @@ def daily_change_counts_stream(
 ) -> DataFrame:
     """Changes per (day, kind) by event time, fed by a stream of log files.
 
-    Each batch removes copies of log positions already counted (by day and
-    ``seq``: a copy has the same ``ts``), then commits its counts per
-    (day, kind, account) and the positions it saw.  Late rows count in their
-    own day.  The result sums the committed counts: ``day, op, changes,
-    accounts``.
+    The stream's state remembers the log positions seen, so a batch costs what
+    its own rows cost; for a log that outgrows the executors' memory, keep the
+    state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).  Each
+    batch commits its counts per (day, kind, account).  Late rows count in their
+    own day.  The result sums the committed counts: ``day, op, changes, accounts``.
     """
     stream = spark.readStream.schema(CHANGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    fresh = stream.dropDuplicates(["seq"]).select(F.to_date("ts").alias("day"), op_kind("op").alias("op"), "account_id")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if epochs.is_committed(spark, store, epoch_id):
-            return
-        rows = batch.select(F.to_date("ts").alias("day"), "seq", op_kind("op").alias("op"), "account_id").dropDuplicates(["seq"])
-        seen = epochs.read_all(spark, store, "seen", SEEN_SCHEMA)
-        fresh = rows.join(seen, ["day", "seq"], "left_anti").persist()
-        counts = fresh.groupBy("day", "op", "account_id").agg(F.count(F.lit(1)).alias("changes"))
-        epochs.commit_epoch(store, epoch_id, {"counts": counts, "seen": fresh.select("day", "seq")})
-        fresh.unpersist()
-
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+        if not epochs.skip_committed(store, epoch_id, batch):
+            counts = batch.groupBy("day", "op", "account_id").agg(F.count(F.lit(1)).alias("changes"))
+            epochs.commit_epoch(store, epoch_id, {"counts": counts})
+
+    _run(fresh.writeStream.foreachBatch(apply), checkpoint)
     counts = epochs.read_all(spark, store, "counts", COUNT_SCHEMA)
     return counts.groupBy("day", "op").agg(
         F.sum("changes").cast("bigint").alias("changes"), F.countDistinct("account_id").alias("accounts")
     )
 
 
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("namespace", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("message", T.StringType()),
-    ]
-)
-
-
 def purge_requests_stream(
     spark: SparkSession, original: dict[str, DataFrame], source: str, store: str, checkpoint: str, files_per_batch: int = 1
 ) -> dict[str, DataFrame]:
     """Apply customer purge requests arriving as files of account numbers.
 
-    Every batch purges the numbers it has not seen before.  The rules read
-    ``original`` (the tables as they were when the stream started) and the
-    rows they reach are removed from the current tables, so the end state
-    equals one purge of all numbers whatever the batching.  Each batch
-    publishes the new tables, its statuses and the numbers it processed in
-    one epoch commit.  Returns the current tables after the stream drains.
+    The stream's state remembers the numbers seen, so a repeated one is ignored.
+    The rules read ``original`` (the tables as they were when the stream
+    started) and the rows they reach are removed from the current tables by
+    their keys, so the end state equals one purge of all numbers whatever the
+    batching.  Each batch publishes the new tables and its statuses in one epoch
+    commit.  Returns the current tables after the stream drains.
     """
     forest = cp.label_forest(original["service_nodes"])
     stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
-    words = stream.select(F.explode(F.split(F.col("value"), r"\s+")).alias("key")).where(F.col("key") != "")
+    words = stream.select(F.explode(F.split(F.col("value"), r"\s+")).alias("key")).where(F.col("key") != "").dropDuplicates(["key"])
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if epochs.is_committed(spark, store, epoch_id):
+        if epochs.skip_committed(store, epoch_id, batch):
             return
-        done = epochs.read_all(spark, store, "requests", STATUS_SCHEMA).select("key")
-        numbers = batch.distinct().join(done, "key", "left_anti").persist()
         current = {t: epochs.latest_or(spark, store, t, df) for t, df in original.items()}
-        seeds, refused = cp.resolve_numbers(original["accounts"], numbers)
+        seeds, refused = cp.resolve_numbers(original["accounts"], stored(batch, "requests"))
         result = cp.purge_customers(original, seeds, refused, forest=forest)
-        new_tables = {t: current[t].exceptAll(result.splits[t].deleted) for t in original}
-        new_tables["requests"] = result.status
-        epochs.commit_epoch(store, epoch_id, new_tables)
-        numbers.unpersist()
+        gone = {t: key_set(result.splits[t].deleted, first_column_text(t)) for t in original}
+        new_tables = {t: split_by_keys(current[t], first_column_text(t), gone[t]).kept for t in original}
+        epochs.commit_epoch(store, epoch_id, new_tables | {"requests": result.status})
 
     _run(words.writeStream.foreachBatch(apply), checkpoint)
     return {t: epochs.latest_or(spark, store, t, df) for t, df in original.items()}
@@ -147,6 +132,4 @@ def purge_requests_stream(
 
 def purge_stream_counts(spark: SparkSession, original: dict[str, DataFrame], final: dict[str, DataFrame]) -> DataFrame:
     """Rows deleted in total and kept, per table, after a purge stream."""
-    from rowsweep.plans.purge_jobs import counts_frame, row_counts
-
     return counts_frame(spark, row_counts(original), row_counts(final))

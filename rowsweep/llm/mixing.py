@@ -9,6 +9,7 @@ a cell's documents are drawn.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,9 @@ DIMENSIONS = ("source", "language", "topic")
 TOKEN_SHARE = 0.6
 #: Targets are shares of tokens to this power: below 1, small categories gain.
 TEMPERATURE = 0.9
-MAX_ROUNDS = 12
+#: Raking ends when a round moves no more than this part of the sample.
 TOLERANCE = 0.002
+logger = logging.getLogger(__name__)
 #: Marks of topics; a text belongs to the topic with the most marks, or to none.
 TOPICS = {
     "tables": r"\|",
@@ -53,16 +55,39 @@ def tempered_targets(cells: DataFrame, dimension: str, temperature: float = TEMP
     return sizes.select(dimension, (F.col("size") / total).alias("share"))
 
 
+def given_targets(spark: SparkSession, dimension: str, shares: Mapping[str, float]) -> DataFrame:
+    """``(dimension, share)`` of a caller's weights, scaled to a sum of 1; categories that are not named get nothing."""
+    if not shares or min(shares.values()) < 0 or not sum(shares.values()) > 0:
+        raise ValueError(f"the shares of {dimension} must be positive numbers")
+    total = sum(shares.values())
+    return spark.createDataFrame([(name, share / total) for name, share in shares.items()], f"{dimension} string, share double")
+
+
+def share_gaps(cells: DataFrame, targets: Mapping[str, DataFrame], token_share: float = TOKEN_SHARE) -> DataFrame:
+    """``(dimension, category, share, reached)``: each target share, and what the raked ``cells`` reach of it."""
+    total = (cells.agg(F.sum("tokens")).first()[0] or 0) * token_share or 1.0
+    parts = None
+    for dimension, shares in targets.items():
+        now = cells.groupBy(dimension).agg((F.sum("wanted") / total).alias("reached"))
+        part = shares.join(now, dimension, "full").select(
+            F.lit(dimension).alias("dimension"), F.col(dimension).alias("category"),
+            F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("reached", F.lit(0.0)).alias("reached"),
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], token_share: float = TOKEN_SHARE) -> DataFrame:
     """``cells`` (one row for each, with ``tokens``) with the tokens ``wanted`` of each.
 
     ``targets`` gives ``(dimension, share)`` for each dimension to fit.  A
     category without a target is not drawn, and one that holds less than its
-    target gives all that it has.
+    target gives all that it has.  Rounds go on until they change nothing.  That
+    also happens if the targets cannot all be met; ``share_gaps`` tells by how much.
     """
     total = (cells.agg(F.sum("tokens")).first()[0] or 0) * token_share
     cells = cells.withColumn("wanted", F.col("tokens") * token_share)
-    for _ in range(MAX_ROUNDS):
+    while True:
         fitted = cells.withColumn("before", F.col("wanted"))
         for dimension, shares in targets.items():
             now = fitted.groupBy(dimension).agg(F.sum("wanted").alias("now"))
@@ -75,8 +100,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], token_share: float
         moved = fitted.agg(F.sum(F.abs(F.col("wanted") - F.col("before")))).first()[0] or 0.0
         cells = fitted.drop("before")
         if moved <= TOLERANCE * total:
-            break
-    return cells
+            return cells
 
 
 def with_draw(
@@ -88,9 +112,18 @@ def with_draw(
     token_share: float = TOKEN_SHARE,
     seed: int = 0,
     carry: tuple[str, ...] = (),
+    shares: Mapping[str, Mapping[str, float]] | None = None,
+    topic: Column | None = None,
 ) -> DataFrame:
     """``(id_col, source, language, topic, tokens, probability, drawn)`` and the columns named in ``carry``.
 
+    ``shares`` gives the wanted share of each category of ``source``, ``language``
+    or ``topic``, such as ``{"language": {"en": 0.7, "de": 0.3}}``.  Dimensions
+    that it leaves out keep their shares of the corpus, evened out a little.  A
+    warning names the largest gap if the corpus cannot meet given shares.
+    ``topic`` takes topics from elsewhere, such as a classifier's column, instead
+    of ``text_topic``; a null topic is ``general``.
+
     Every row is returned.  Tokens are estimated as words plus one.  Null
     sources and languages form a category of their own (``unknown``), a null
     text is empty, and rows with equal ids are drawn together.
@@ -99,13 +132,22 @@ def with_draw(
         F.struct(F.col(id_col).alias("id"), *carry).alias("row"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("unknown")).alias("source"),
         F.coalesce(F.col(language_col).cast("string"), F.lit("unknown")).alias("language"),
-        text_topic(F.col(text_col)).alias("topic"),
+        (text_topic(F.col(text_col)) if topic is None else F.coalesce(topic.cast("string"), F.lit("general"))).alias("topic"),
         (count_matches(F.col(text_col), r"[^\x20\x09-\x0D]+") + 1).alias("tokens"),
     )
     if not carry:
         rows = stored(rows, "mixing")
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing")
-    wanted = rake(cells, {d: tempered_targets(cells, d) for d in DIMENSIONS}, token_share)
+    shares = shares or {}
+    if not set(shares) <= set(DIMENSIONS):
+        raise ValueError(f"shares are given for {', '.join(DIMENSIONS)}")
+    targets = {d: given_targets(docs.sparkSession, d, shares[d]) if d in shares else tempered_targets(cells, d) for d in DIMENSIONS}
+    wanted = rake(cells, targets, token_share)
+    if shares:
+        gaps = share_gaps(wanted, {d: targets[d] for d in shares}, token_share)
+        worst = gaps.orderBy(F.abs(F.col("share") - F.col("reached")).desc()).first()
+        if worst and abs(worst["share"] - worst["reached"]) > 0.01:
+            logger.warning("%s %s has %.3f of the sample instead of %.3f", *(worst[c] for c in ("dimension", "category", "reached", "share")))
     odds = wanted.select(*DIMENSIONS, (F.col("wanted") / F.col("tokens")).alias("probability"))
     draw = F.shiftrightunsigned(F.xxhash64("row.id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     return rows.join(odds, list(DIMENSIONS)).select(
@@ -114,14 +156,16 @@ def with_draw(
     )
 
 
-def sample_mixture(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The drawn rows of ``docs``, with its own columns.
+def sample_mixture(
+    docs: DataFrame, id_col: str = "doc_id", shares: Mapping[str, Mapping[str, float]] | None = None, topic: Column | None = None
+) -> DataFrame:
+    """The drawn rows of ``docs``, with its own columns; ``shares`` and ``topic`` are those of ``with_draw``.
 
     Texts stay where they are: the second pass marks each row again instead of
     joining the rows with a list of ids.
     """
     whole = docs.withColumn("__row", F.struct(*docs.columns))
-    drawn = with_draw(whole, id_col, carry=("__row",)).where("drawn")
+    drawn = with_draw(whole, id_col, carry=("__row",), shares=shares, topic=topic).where("drawn")
     return drawn.select(*(F.col("__row").getField(c).alias(c) for c in docs.columns))
 
 

@@ -30,15 +30,26 @@ SAMPLE_ROWS = 500
 def order_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of the rules, most rejections per second first.
 
-    The estimate takes the first rows that Spark reads.  A poor estimate costs
-    time only; the cascade gives the same verdicts in any order.
+    The estimate takes the first rows that Spark reads, from as few partitions
+    as hold them.  A rule's time is its best of three, less that of a rule that
+    does nothing.  A poor estimate costs time only; the cascade gives the same
+    verdicts in any order.
     """
-    sample = stored(docs.limit(sample_rows), "rules")
+    sample = stored(docs.sparkSession.createDataFrame(docs.take(sample_rows), docs.schema), "rules")
+
+    def tried(broken: Column) -> tuple[float, float]:
+        times = []
+        for _ in range(3):
+            began = time.monotonic()
+            rejected = sample.agg(F.avg(broken.eqNullSafe(True).cast("double"))).first()[0] or 0.0
+            times.append(time.monotonic() - began)
+        return rejected, min(times)
+
+    _, nothing = tried(F.lit(False))
     value = {}
     for name, broken in rules.items():
-        began = time.monotonic()
-        rejected = sample.agg(F.avg(broken.eqNullSafe(True).cast("double"))).first()[0] or 0.0
-        value[name] = rejected / max(time.monotonic() - began, 1e-3)
+        rejected, seconds = tried(broken)
+        value[name] = rejected / max(seconds - nothing, 1e-4)
     return sorted(rules, key=lambda name: -value[name])
 
 
@@ -83,8 +94,11 @@ def score_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = text_rules(*(F.col(c) for c in ("text", "n_words", "word_chars", "n_symbols", "n_dup_lines")))
-    order = order_rules(counted, rules)
-    broken = F.when(base_failed, F.lit("base")).otherwise(first_broken(rules, order))
+    # Only texts that reach the cascade tell what its rules reject.
+    order = order_rules(counted, {name: ~base_failed & broken for name, broken in rules.items()})
+    # The cascade finds whether a rule is broken; the name is the first in a fixed order, and only rejected texts need it.
+    named = F.when(first_broken(rules, order).isNotNull(), first_broken(rules, list(rules)))
+    broken = F.when(base_failed, F.lit("base")).otherwise(named)
     return counted.withColumn("broken_rule", broken).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.col("broken_rule") == "base").eqNullSafe(True).alias("base_failed"),

@@ -25,6 +25,7 @@ TOKEN_SHARE = 0.6
 TEMPERATURE = 0.9
 #: Raking ends when a round moves no more than this part of the sample.
 TOLERANCE = 0.002
+PATIENCE = 10
 logger = logging.getLogger(__name__)
 #: Marks of topics; a text belongs to the topic with the most marks, or to none.
 TOPICS = {
@@ -82,12 +83,14 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], token_share: float
 
     ``targets`` gives ``(dimension, share)`` for each dimension to fit.  A
     category without a target is not drawn, and one that holds less than its
-    target gives all that it has.  Rounds go on until they change nothing.  That
-    also happens if the targets cannot all be met; ``share_gaps`` tells by how much.
+    target gives all that it has.  Rounds go on until they change nothing, or
+    ``PATIENCE`` of them in a row come no closer to that.  Both also happen if the
+    targets cannot all be met; ``share_gaps`` tells by how much.
     """
     total = (cells.agg(F.sum("tokens")).first()[0] or 0) * token_share
     cells = cells.withColumn("wanted", F.col("tokens") * token_share)
-    while True:
+    least, waited = float("inf"), 0
+    while waited < PATIENCE:
         fitted = cells.withColumn("before", F.col("wanted"))
         for dimension, shares in targets.items():
             now = fitted.groupBy(dimension).agg(F.sum("wanted").alias("now"))
@@ -100,7 +103,9 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], token_share: float
         moved = fitted.agg(F.sum(F.abs(F.col("wanted") - F.col("before")))).first()[0] or 0.0
         cells = fitted.drop("before")
         if moved <= TOLERANCE * total:
-            return cells
+            break
+        least, waited = (moved, 0) if moved < least else (least, waited + 1)
+    return cells
 
 
 def with_draw(

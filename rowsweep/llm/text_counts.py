@@ -16,6 +16,33 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running_totals(numbers: Column, block: int = 512) -> Column:
+    """Array of the sums of an array of whole numbers up to each of its items.
+
+    Sums are built block by block, because appending to an array copies it.
+    ``numbers`` must be a plain column or bound, as each block reads it.
+    """
+    none = F.array().cast("array<int>")
+
+    def sums(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("total"), none.alias("sums"))
+
+        def add(done: Column, n: Column) -> Column:
+            total = done["total"] + n
+            return F.struct(total.alias("total"), F.concat(done["sums"], F.array(total)).alias("sums"))
+
+        return F.aggregate(part, start, add, lambda done: done["sums"])
+
+    def shifted(blocks: Column) -> Column:
+        ends = sums(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        earlier = lambda ends, i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        return bind(ends, lambda e: F.flatten(F.transform(blocks, lambda b, i: F.transform(b, lambda n: n + earlier(e, i)))))
+
+    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(block))
+    blocks = F.transform(starts, lambda at: sums(F.slice(numbers, at, F.lit(block))))
+    return F.when(F.size(numbers) == 0, none).otherwise(bind(blocks, shifted))
+
+
 def words(text: Column) -> Column:
     """Array of a text's words; empty for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")

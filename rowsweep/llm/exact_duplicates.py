@@ -58,7 +58,8 @@ def exact_duplicate_groups(
         ),
         "duplicates",
     )
-    repeated = marked.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    # Stored, so that joins with a hash that very many rows share can be split.
+    repeated = stored(marked.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "duplicates")
     members = stored(marked.join(repeated, "hash", "left_semi").select("id").distinct(), "duplicates")
     texts = plain.join(members, "id", "left_semi").select("id", text.alias("normal"))
     texts = texts.withColumn("hash", content_hash(F.col("normal")))
@@ -74,9 +75,12 @@ def exact_duplicate_groups(
     groups = keyed.groupBy(*key).agg(
         F.min(F.struct("rank", "id"))["id"].alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
-    same = keyed["hash"].eqNullSafe(groups["hash"]) & keyed["exact"].eqNullSafe(groups["exact"])
-    return keyed.join(groups, same).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256"
+    groups = stored(groups.where("group_size > 1"), "duplicates")
+    same = (keyed["hash"] == groups["hash"]) & keyed["exact"].eqNullSafe(groups["exact"])
+    keep = F.coalesce("keep_id", "id")
+    return keyed.join(groups, same, "left").select(
+        F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (F.col("id") == keep).alias("kept"), "text_sha256",
     )
 
 
@@ -85,6 +89,14 @@ def id_and_text(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column in any case."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts.
 
@@ -92,14 +104,16 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     loses only the rows whose text is elsewhere, and of rows that repeat both,
     one stays.
     """
-    rows = docs.withColumn("__row", id_and_text(id_col, text_col))
-    groups = stored(exact_duplicate_groups(rows, "__row", text_col).select("__row", "kept"), "duplicates")
-    left = rows.join(groups.where(~F.col("kept")).select("__row"), "__row", "left_anti")
-    repeated = groups.where("kept").groupBy("__row").count().where("count > 1").select("__row")
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, id_and_text(id_col, text_col))
+    groups = exact_duplicate_groups(rows, row, text_col).select(row, "kept")
+    groups = stored(groups, "duplicates")
+    left = rows.join(groups.where(~F.col("kept")).select(row), row, "left_anti")
+    repeated = groups.where("kept").groupBy(row).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(row)
     repeated = stored(repeated, "duplicates")
     if not repeated.isEmpty():
-        once = left.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
-        left = left.join(repeated, "__row", "left_anti").unionByName(once)
+        once = left.join(repeated, row, "left_semi").dropDuplicates([row])
+        left = left.join(repeated, row, "left_anti").unionByName(once)
     return left.select(*docs.columns)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsweep.llm.exact_duplicates import free_name
 from rowsweep.llm.text_counts import count_matches
 from rowsweep.session import stored
 
@@ -169,9 +170,10 @@ def sample_mixture(
     Texts stay where they are: the second pass marks each row again instead of
     joining the rows with a list of ids.
     """
-    whole = docs.withColumn("__row", F.struct(*docs.columns))
-    drawn = with_draw(whole, id_col, carry=("__row",), shares=shares, topic=topic).where("drawn")
-    return drawn.select(*(F.col("__row").getField(c).alias(c) for c in docs.columns))
+    row = free_name(docs, "whole_row")
+    whole = docs.withColumn(row, F.struct(*docs.columns))
+    drawn = with_draw(whole, id_col, carry=(row,), shares=shares, topic=topic).where("drawn")
+    return drawn.select(*(F.col(row).getField(c).alias(c) for c in docs.columns))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

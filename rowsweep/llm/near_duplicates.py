@@ -13,6 +13,9 @@ its Golay codeword index (see ``golay``): one side of the join offers its own
 index, the other side the few indices near it.  Keys hold 33 bits or more,
 pairs with a common key are checked by their real distance inside the join,
 and only distinct fingerprints take part, however many copies share one.
+
+Dense groups are first joined through one member for each pair of equal
+segments.  The search then lists only pairs of groups that are still apart.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsweep.llm.exact_duplicates import id_and_text
+from rowsweep.llm.exact_duplicates import free_name, id_and_text
 from rowsweep.llm.golay import nearby, nearest
 from rowsweep.operators.components import min_label_components
 from rowsweep.session import stored
@@ -94,24 +97,68 @@ def _join_keys(fingerprints: np.ndarray, offered: bool) -> tuple[np.ndarray, np.
 
 
 def _with_join_keys(distinct: DataFrame, offered: bool, name: str) -> DataFrame:
+    """``(key, name, name_group)``: every join key of each ``(fingerprint, group)``."""
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False)
+            values, groups = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             row, key = _join_keys(values, offered)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(values[row])], ["key", name])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key), pa.array(values[row]), pa.array(groups[row])], ["key", name, f"{name}_group"]
+            )
 
-    return distinct.select("fingerprint").mapInArrow(keys, f"key long, {name} long")
+    return distinct.select("fingerprint", "group").mapInArrow(keys, f"key long, {name} long, {name}_group long")
 
 
-def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(a, b)``, a < b: the pairs of distinct fingerprints at most ``max_bits`` (0 to 3) apart."""
+def _apart(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def hub_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(a, b)``: fingerprints with the smallest one that shares two of their segments, if it is close.
+
+    At most three links for each fingerprint, which already join most of a
+    dense group.
+    """
+    bits = F.col("fingerprint")
+    masks = [~(((1 << width) - 1) << low) & (1 << 64) - 1 for low, width in SEGMENTS]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    shared = F.array(*(F.struct(F.lit(i).alias("left_out"), bits.bitwiseAND(F.lit(m).cast("long")).alias("rest")) for i, m in enumerate(signed)))
+    keyed = distinct.select(F.col("fingerprint").alias("b"), F.explode(shared).alias("key"))
+    hubs = stored(keyed.groupBy("key").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1"), "simhash")
+    return keyed.join(hubs, "key").where((F.col("a") < F.col("b")) & (_apart("a", "b") <= max_bits)).select("a", "b").distinct()
+
+
+def close_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(a, b)``: pairs of groups that hold fingerprints at most ``max_bits`` (0 to 3) apart.
+
+    ``distinct`` has each ``fingerprint`` once with the number of its ``group``.
+    Pairs within a group are not listed, so a dense group yields no list of all
+    its pairs.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
     left, right = _with_join_keys(distinct, False, "a"), _with_join_keys(distinct, True, "b")
-    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & (apart <= max_bits)).select(
-        "a", "b"
-    ).distinct()
+    # Both sides offer all fingerprints, so one order of the groups finds every pair.
+    close = (left["key"] == right["key"]) & (F.col("a_group") < F.col("b_group")) & (_apart("a", "b") <= max_bits)
+    return left.join(right, close).select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
+
+
+def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(a, b)``, a < b: all pairs of distinct fingerprints at most ``max_bits`` (0 to 3) apart."""
+    return close_groups(distinct.withColumn("group", F.col("fingerprint")), max_bits)
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(fingerprint, label)``: fingerprints that a chain of close ones links have the same label."""
+
+    def merged(rows: DataFrame, links: DataFrame) -> DataFrame:
+        found = min_label_components(links)
+        return rows.join(found, rows["group"] == found["v"], "left").select("fingerprint", F.coalesce("label", "group").alias("group"))
+
+    alone = distinct.select("fingerprint", F.col("fingerprint").alias("group"))
+    dense = stored(merged(alone, hub_links(distinct, max_bits)), "simhash")
+    return merged(dense, close_groups(dense, max_bits)).withColumnRenamed("group", "label")
 
 
 def near_duplicate_groups(
@@ -128,11 +175,8 @@ def near_duplicate_groups(
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = stored(with_fingerprint(plain, "text", "fingerprint", shingle_words).select("id", "fingerprint"), "simhash")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
-    labels = min_label_components(close_fingerprints(distinct, max_bits))
-    grouped = distinct.join(labels, distinct["fingerprint"] == labels["v"], "left").select(
-        "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label")
-    )
-    smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    grouped = stored(distinct.join(linked_fingerprints(distinct, max_bits), "fingerprint"), "simhash")
+    smallest = stored(grouped.groupBy("label").agg(F.min("first_id").alias("component_id")), "simhash")
     groups = grouped.join(smallest, "label").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
@@ -145,10 +189,11 @@ def drop_near_duplicates(
     A null id counts as the smallest.  An id that repeats with different texts
     stands for each of them apart; rows that repeat both stay or go together.
     """
-    rows = docs.withColumn("__row", id_and_text(id_col, text_col))
-    groups = near_duplicate_groups(rows, "__row", text_col, shingle_words, max_bits)
-    gone = groups.where(F.col("__row") != F.col("component_id")).select("__row")
-    return rows.join(stored(gone, "simhash"), "__row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, id_and_text(id_col, text_col))
+    groups = near_duplicate_groups(rows, row, text_col, shingle_words, max_bits)
+    gone = groups.where(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(stored(gone, "simhash"), row, "left_anti").select(*docs.columns)
 
 
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

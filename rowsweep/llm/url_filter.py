@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsweep.session import stored
+
 #: 2 MB as words with their numbers: about 1% false positives for a million entries.
 FILTER_WORDS = 1 << 17
 BITS_PER_ENTRY = 4
@@ -100,12 +102,13 @@ def match_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
 def filter_urls(rows: DataFrame, url_col: str, listed: DataFrame, default: str = "allow") -> DataFrame:
     """``rows`` with ``host``, ``path``, ``entry``, ``rank`` and ``verdict`` of the URL.
 
-    Every row is returned.  A URL that no entry covers, a null URL and one
+    These five replace columns of the same names.  Every row is returned.  A URL that no entry covers, a null URL and one
     without ``://`` get the default verdict and a null entry.  Each distinct URL
     is judged once, however many rows share it.
     """
-    own = rows.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
-    found = match_listed(own.select("host", "path").distinct(), listed)
+    own = rows.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))}).drop("entry", "rank", "verdict")
+    # Stored, so that the join with a URL that very many rows share can be split.
+    found = stored(match_listed(own.select("host", "path").distinct(), listed), "urls")
     return own.join(found, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 

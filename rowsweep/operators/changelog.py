@@ -43,6 +43,18 @@ def winners(changes: DataFrame) -> DataFrame:
     )
 
 
+def shortened(changes: DataFrame, cutoff: Column) -> DataFrame:
+    """The changes from ``cutoff`` on, and the last earlier one of each account.
+
+    Replaying them gives the same accounts as the whole log, and the same state
+    at any moment from the cut-off on.  A delete that comes last stays, as an
+    older account table may still hold the account.
+    """
+    columns = ["ts", "seq", *(c for c in changes.columns if c not in ("ts", "seq"))]
+    last = changes.where(F.col("ts") < cutoff).groupBy("account_id").agg(F.max(F.struct(*columns)).alias("last"))
+    return dedup_changes(changes.where(F.col("ts") >= cutoff)).unionByName(last.select("last.*"))
+
+
 def replay(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the change log to ``base (id, name, status)``.
 

@@ -16,6 +16,7 @@ from rowsweep.sources.versions import publish_tables, read_current
 AUDIT_MOMENT = dt.datetime(2025, 6, 30, 23, 59, 59)
 LOG_HORIZON = dt.datetime(2027, 1, 1)
 LATENESS_SECONDS = 3600
+KEEP_CHANGES_FROM = dt.datetime(2026, 1, 1)
 #: What a replay publishes: the accounts, the last change of each, and the log position that they include.
 REPLAYED, LAST_CHANGES, POSITION = "accounts_replayed", "account_last_changes", "replay_position"
 LAST_COLUMNS = ("account_id", "ts", "seq", "op", "name", "status")
@@ -53,6 +54,19 @@ def dedup_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.dedup_changes(_changes(spark, tables_dir))
 
 
+def compact_change_log(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = KEEP_CHANGES_FROM, store: str | None = None
+) -> DataFrame:
+    """Shorten the change log to what restores from ``cutoff`` on need, and publish it in place of the old one.
+
+    If the run fails, the old log stays current.  Compacting again removes nothing.
+    """
+    store = store or fresh_dir(spark, "changelog")
+    short = cl.shortened(_changes(spark, tables_dir), F.lit(cutoff).cast("timestamp_ntz"))
+    publish_tables({"account_changes": short}, store)
+    return read_current(spark, store)["account_changes"]
+
+
 def late_changes(spark: SparkSession, tables_dir: str, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Changes that arrived more than the allowed lateness after they happened."""
     return cl.late_changes(_changes(spark, tables_dir), lateness_seconds)

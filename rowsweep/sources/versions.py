@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowsweep.operators.differences import COPIES, COPIES_BEFORE, differences, with_differences
+
 LOG = "_log"
 LOG_SCHEMA = T.StructType(
     [
@@ -35,6 +37,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("kind", T.StringType()),
         T.StructField("rows_before", T.LongType()),
+        T.StructField("base", T.StringType()),
     ]
 )
 CHANGES = "_changes"
@@ -83,11 +86,16 @@ def _row_counts(spark: SparkSession, paths: dict[str, str]) -> dict[str, int]:
     return {r["t"]: r["rows"] for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
-def _commit(spark: SparkSession, store: str, versions: list[tuple[str, str | None, dict[str, int], dict[str, int]]]) -> DataFrame:
-    """Make versions ``(version, label, rows, rows_before)`` visible with one append to the log."""
+def _commit(
+    spark: SparkSession, store: str, versions: list[tuple[str, str | None, dict[str, int], dict[str, int]]], base: str | None = None
+) -> DataFrame:
+    """Make versions ``(version, label, rows, rows_before)`` visible with one append to the log.
+
+    ``base`` is the version that they hold the differences to, if they are not complete.
+    """
     at = _now()
     records = [
-        (version, label, at, name, int(rows), "changes" if name == CHANGES else "table", before.get(name))
+        (version, label, at, name, int(rows), "changes" if name == CHANGES else "table", before.get(name), base)
         for version, label, counts, before in versions
         for name, rows in counts.items()
     ]
@@ -124,12 +132,25 @@ def current_version(spark: SparkSession, store: str, label: str | None = None) -
 
 
 def read_version(spark: SparkSession, store: str, version: str) -> dict[str, DataFrame]:
-    """The tables of one committed version (the change log under ``_changes``)."""
-    names = [
-        r["table_name"]
-        for r in read_log(spark, store).where(F.col("version") == version).select("table_name").distinct().collect()
-    ]
-    return {n: spark.read.parquet(f"{store}/{version}/{n}") for n in names}
+    """The tables of one committed version (the change log under ``_changes``).
+
+    One that holds differences is put together with the version it builds on;
+    if that is gone, ``UnknownSnapshot`` is raised.
+    """
+    records = read_log(spark, store).where(F.col("version") == version).select("table_name", "base").distinct().collect()
+    found = {r["table_name"]: spark.read.parquet(f"{store}/{version}/{r['table_name']}") for r in records}
+    base = records[0]["base"] if records else None
+    if base is None:
+        return found
+    try:
+        full = read_version(spark, store, base)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        full = {}
+    if not full:
+        raise UnknownSnapshot(f"{version} needs {base}, which is missing in {store}")
+    return {name: with_differences(full.get(name), changed) for name, changed in found.items()}
 
 
 def read_current(spark: SparkSession, store: str) -> dict[str, DataFrame]:
@@ -149,6 +170,14 @@ def snapshot_label(at: dt.datetime) -> str:
     return at.strftime("%Y-%m-%d_%H")
 
 
+def _new_snapshot(spark: SparkSession, dest: str, at: dt.datetime) -> tuple[str, str]:
+    """Label and version of a snapshot taken now; refuses a label in use."""
+    label = snapshot_label(at)
+    if read_log(spark, dest).where(F.col("label") == label).limit(1).count() > 0:
+        raise SnapshotExists(f"snapshot {label} already exists")
+    return label, f"{label}/{uuid.uuid4().hex[:12]}"
+
+
 def snapshot_tables(
     tables: dict[str, DataFrame], dest: str, at: dt.datetime, changes: DataFrame | None = None
 ) -> DataFrame:
@@ -159,10 +188,7 @@ def snapshot_tables(
     after every table.  Returns ``(label, table_name, rows)``.
     """
     spark = next(iter(tables.values())).sparkSession
-    label = snapshot_label(at)
-    if read_log(spark, dest).where(F.col("label") == label).limit(1).count() > 0:
-        raise SnapshotExists(f"snapshot {label} already exists")
-    version = f"{label}/{uuid.uuid4().hex[:12]}"
+    label, version = _new_snapshot(spark, dest, at)
     to_write = dict(tables)
     if changes is not None:
         to_write[CHANGES] = changes
@@ -172,6 +198,38 @@ def snapshot_tables(
     return log.where(F.col("kind") == "table").select("label", "table_name", "rows")
 
 
+def snapshot_differences(tables: dict[str, DataFrame], dest: str, at: dt.datetime, full_label: str | None = None) -> DataFrame:
+    """Store what differs between ``tables`` and a full snapshot, as a snapshot of its own.
+
+    ``full_label`` defaults to the newest full snapshot.  Restoring the new label
+    gives ``tables`` again, for as long as the full one exists.  Returns
+    ``(table_name, rows_added, rows_removed, rows_unchanged)``; a changed row is
+    one removed and one added.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    log = read_log(spark, dest).where(F.col("base").isNull() & F.col("label").isNotNull())
+    held = log.where(F.col("label") == full_label) if full_label else log
+    newest = held.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+    if newest is None:
+        raise UnknownSnapshot(f"no full snapshot {full_label!r} in {dest}")
+    label, version = _new_snapshot(spark, dest, at)
+    full = read_version(spark, dest, newest["version"])
+    sizes = {r["table_name"]: r["rows"] for r in log.where(F.col("version") == newest["version"]).collect()}
+    paths = _write_versioned({name: differences(full.get(name), df) for name, df in tables.items()}, f"{dest}/{version}")
+    parts = [
+        spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.col(COPIES) - F.col(COPIES_BEFORE)).toDF("table_name", "n")
+        for name, path in paths.items()
+    ]
+    changed = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("values"), F.sum(F.greatest("n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed")
+    )
+    found = {r["table_name"]: (r["values"], r["added"], r["removed"]) for r in changed.collect()}
+    counts = {name: found.get(name, (0, 0, 0)) for name in tables}
+    _commit(spark, dest, [(version, label, {name: values for name, (values, _, _) in counts.items()}, {})], newest["version"])
+    rows = [(name, added, removed, sizes.get(name, 0) - removed) for name, (_, added, removed) in counts.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_removed bigint, rows_unchanged bigint")
+
+
 def replace_snapshots(spark: SparkSession, dest: str, contents: dict[str, dict[str, DataFrame]]) -> tuple[DataFrame, list[str]]:
     """Give each label in ``contents`` new tables (the change log under ``_changes``), all labels at once.
 
@@ -185,7 +243,11 @@ def replace_snapshots(spark: SparkSession, dest: str, contents: dict[str, dict[s
     unknown = sorted(label for label, version in found.items() if version is None)
     if unknown:
         raise UnknownSnapshot(f"no complete snapshots {unknown} in {dest}")
-    old = read_log(spark, dest).where(F.col("label").isin(*contents)).select("version").distinct().collect()
+    log = read_log(spark, dest)
+    old = log.where(F.col("label").isin(*contents)).select("version").distinct().collect()
+    building = log.where(F.col("base").isin([r["version"] for r in old]) & ~F.col("label").isin(*contents)).select("label").first()
+    if building:
+        raise ValueError(f"snapshot {building['label']} builds on one of {sorted(contents)}; replace it with them")
     versions = {label: f"{label}/{uuid.uuid4().hex[:12]}" for label in contents}
     paths = {label: _write_versioned(tables, f"{dest}/{versions[label]}") for label, tables in contents.items()}
     log = _commit(spark, dest, [(versions[label], label, _row_counts(spark, paths[label]), {}) for label in contents])

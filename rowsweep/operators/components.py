@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsweep.session import stored
+from rowsweep.session import shuffled, stored
 
 
 def min_label_components(edges: DataFrame) -> DataFrame:
@@ -26,15 +26,15 @@ def min_label_components(edges: DataFrame) -> DataFrame:
     labels = both.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
     labels = stored(labels, "components")
     while True:
-        offered = both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b").groupBy(
+        offered = both.join(shuffled(labels.select(F.col("v").alias("b"), F.col("label").alias("nl"))), "b").groupBy(
             F.col("a").alias("v")
         ).agg(F.min("nl").alias("nl"))
-        step = labels.join(offered, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        step = labels.join(shuffled(offered), "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
         hop = step.alias("s").join(
-            step.select(F.col("v").alias("lv"), F.col("label").alias("ll")), F.col("s.label") == F.col("lv"), "left"
+            shuffled(step.select(F.col("v").alias("lv"), F.col("label").alias("ll"))), F.col("s.label") == F.col("lv"), "left"
         ).select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
         new = stored(hop, "components")
-        changed = new.join(labels.select("v", F.col("label").alias("old")), "v").where(F.col("label") != F.col("old"))
+        changed = new.join(shuffled(labels.select("v", F.col("label").alias("old"))), "v").where(F.col("label") != F.col("old"))
         n = changed.limit(1).count()
         labels = new
         if n == 0:

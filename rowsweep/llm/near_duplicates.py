@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from rowsweep.llm.exact_duplicates import free_name, id_and_text
 from rowsweep.llm.golay import nearby, nearest
 from rowsweep.operators.components import min_label_components
-from rowsweep.session import stored
+from rowsweep.session import shuffled, stored
 
 #: Lowest bit and width of each segment of a fingerprint.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
@@ -126,7 +126,7 @@ def hub_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     shared = F.array(*(F.struct(F.lit(i).alias("left_out"), bits.bitwiseAND(F.lit(m).cast("long")).alias("rest")) for i, m in enumerate(signed)))
     keyed = distinct.select(F.col("fingerprint").alias("b"), F.explode(shared).alias("key"))
     hubs = stored(keyed.groupBy("key").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1"), "simhash")
-    return keyed.join(hubs, "key").where((F.col("a") < F.col("b")) & (_apart("a", "b") <= max_bits)).select("a", "b").distinct()
+    return keyed.join(shuffled(hubs), "key").where((F.col("a") < F.col("b")) & (_apart("a", "b") <= max_bits)).select("a", "b").distinct()
 
 
 def close_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -141,7 +141,7 @@ def close_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left, right = _with_join_keys(distinct, False, "a"), _with_join_keys(distinct, True, "b")
     # Both sides offer all fingerprints, so one order of the groups finds every pair.
     close = (left["key"] == right["key"]) & (F.col("a_group") < F.col("b_group")) & (_apart("a", "b") <= max_bits)
-    return left.join(right, close).select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
+    return left.join(shuffled(right), close).select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
 
 
 def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -154,7 +154,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
 
     def merged(rows: DataFrame, links: DataFrame) -> DataFrame:
         found = min_label_components(links)
-        return rows.join(found, rows["group"] == found["v"], "left").select("fingerprint", F.coalesce("label", "group").alias("group"))
+        return rows.join(shuffled(found), rows["group"] == found["v"], "left").select("fingerprint", F.coalesce("label", "group").alias("group"))
 
     alone = distinct.select("fingerprint", F.col("fingerprint").alias("group"))
     dense = stored(merged(alone, hub_links(distinct, max_bits)), "simhash")
@@ -175,10 +175,10 @@ def near_duplicate_groups(
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = stored(with_fingerprint(plain, "text", "fingerprint", shingle_words).select("id", "fingerprint"), "simhash")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
-    grouped = stored(distinct.join(linked_fingerprints(distinct, max_bits), "fingerprint"), "simhash")
+    grouped = stored(distinct.join(shuffled(linked_fingerprints(distinct, max_bits)), "fingerprint"), "simhash")
     smallest = stored(grouped.groupBy("label").agg(F.min("first_id").alias("component_id")), "simhash")
-    groups = grouped.join(smallest, "label").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    groups = grouped.join(shuffled(smallest), "label").select("fingerprint", "component_id")
+    return marked.join(shuffled(groups), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

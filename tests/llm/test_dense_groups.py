@@ -67,3 +67,15 @@ def test_clashing_column_names_keep_their_values(spark):
     found = url_filter.filter_urls(pages, "url", listed).first().asDict()
     assert found == {"url": "http://a.com/x", "host": "a.com", "path": "/x", "verdict": "block", "rank": 1, "entry": "com/", "key": "k"}
     assert url_filter.filter_urls(pages.where("false"), "url", listed).count() == 0
+
+
+def test_no_table_of_fingerprints_is_broadcast(spark):
+    """Tables that grow with the corpus must not pass through the driver, however small their files are."""
+    docs = spark.createDataFrame([(i, f"made up text number {i // 2} of some length") for i in range(40)], "doc_id long, text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        groups = near_duplicates.near_duplicate_groups(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(groups) == 40
+    assert all(r["component_id"] <= r["doc_id"] - r["doc_id"] % 2 for r in groups)

@@ -37,3 +37,18 @@ def test_next_change_equals_a_plain_window(spark, many):
     got = with_next_ts(changes)
     assert got.count() == ROWS
     assert got.select(want.columns).exceptAll(want).isEmpty()
+
+
+def test_new_listings_are_numbered_without_listing_every_pair(spark):
+    """Thirty shops and 2,500 products: the rows that are sorted and numbered are runs of products, not pairs."""
+    from rowsweep.plans.catalog_jobs import new_listings, numbered_listings
+
+    shops = spark.range(30).select(F.col("id").cast("string").alias("id"))
+    items = spark.range(2500).select(F.concat(F.lit("i"), "id").alias("id"), F.format_string("A-%05d", "id").alias("article_number"))
+    links = spark.createDataFrame([("i3", "7", 40), ("i3", "7", None), ("i2400", "7", 12), ("gone", "8", 5)], "fk_item_id string, fk_shop_id string, order_by int")
+    fresh, _ = new_listings(shops, links, items)
+    assert fresh.count() <= 30 * 20
+    rows = numbered_listings(shops, links, items).where("fk_shop_id IN ('7', '8')").collect()
+    got = {shop: [(r["fk_item_id"], r["order_by"]) for r in sorted(rows, key=lambda r: r["order_by"]) if r["fk_shop_id"] == shop] for shop in "78"}
+    assert got["7"] == [(f"i{n}", 41 + at) for at, n in enumerate(n for n in range(2500) if n not in (3, 2400))]
+    assert got["8"] == [(f"i{n}", 6 + n) for n in range(2500)]

@@ -54,20 +54,14 @@ def snapshot_tables_job(spark: SparkSession, tables_dir: str, at: dt.datetime =
 def multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     """Row values whose count differs between two tables: ``count_a``, ``count_b``.
 
-    Both sides are grouped on every column (NULLs group together), so equal
-    copies collapse before the comparison join.
+    Both are grouped together on every column (NULLs group together), so equal
+    copies collapse before they are moved.
     """
     cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("count_a"))
-    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("count_b"))
-    cb = cb.select(*[F.col(c).alias(f"__b_{c}") for c in cols], "count_b")
-    cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in cols])
-    joined = ca.join(cb, cond, "full_outer")
-    return joined.select(
-        *[F.coalesce(F.col(c), F.col(f"__b_{c}")).alias(c) for c in cols],
-        F.coalesce("count_a", F.lit(0)).alias("count_a"),
-        F.coalesce("count_b", F.lit(0)).alias("count_b"),
-    ).where(F.col("count_a") != F.col("count_b"))
+    # One grouping of both tables moves each row once; a join of two groupings would move it twice.
+    side = lambda df, of_a, of_b: df.select(*cols, F.lit(of_a).alias("count_a"), F.lit(of_b).alias("count_b"))
+    counts = side(a, 1, 0).unionByName(side(b, 0, 1)).groupBy(*cols)
+    return counts.agg(F.sum("count_a").alias("count_a"), F.sum("count_b").alias("count_b")).where(F.col("count_a") != F.col("count_b"))
 
 
 def restore_roundtrip(spark: SparkSession, tables_dir: str, suffix: str = SAMPLE_SUFFIX,

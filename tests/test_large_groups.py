@@ -52,3 +52,30 @@ def test_new_listings_are_numbered_without_listing_every_pair(spark):
     got = {shop: [(r["fk_item_id"], r["order_by"]) for r in sorted(rows, key=lambda r: r["order_by"]) if r["fk_shop_id"] == shop] for shop in "78"}
     assert got["7"] == [(f"i{n}", 41 + at) for at, n in enumerate(n for n in range(2500) if n not in (3, 2400))]
     assert got["8"] == [(f"i{n}", 6 + n) for n in range(2500)]
+
+
+def test_a_climb_writes_only_nodes_that_still_move(spark, monkeypatch):
+    from rowsweep.operators import walk
+
+    written, store = [], walk._round
+
+    def counted(df):
+        rows = store(df)
+        written.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(walk, "_round", counted)
+    nodes = [(f"r{i}", None) for i in range(1000)] + [(f"c{i}", f"c{i - 1}" if i else "r0") for i in range(30)]
+    ends = {r["id"]: (r["top"], r["depth"]) for r in walk.climb(spark.createDataFrame(nodes, "id string, up string"), "id", "up").collect()}
+    assert ends == {f"r{i}": (f"r{i}", 0) for i in range(1000)} | {f"c{i}": ("r0", i + 1) for i in range(30)}
+    assert sum(written[1:]) < 200
+
+
+def test_tables_are_compared_without_a_join(spark):
+    from rowsweep.plans.storage_jobs import multiset_diff
+
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "n int, word string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (4, "y")], "n int, word string")
+    found = multiset_diff(a, b)
+    assert {tuple(r) for r in found.collect()} == {(1, None, 2, 1), (3, "y", 1, 0), (4, "y", 0, 1)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -28,9 +28,9 @@ COMMON = "catalog_items"
 
 
 def owned_rows(tables: dict[str, DataFrame], owners: DataFrame, forest: DataFrame | None = None) -> DataFrame:
-    """``(table_name, row_key, owner, copies)``, stored: each row with each of its owners.
+    """``(table_name, row_key, owner, copies)``: each row with each of its owners.
 
-    ``owners`` has ``(owner, id, number)``: an account's id, for all that hangs off
+    Several accounts may have one ``owner`` in common.  ``owners`` has ``(owner, id, number)``: an account's id, for all that hangs off
     the account, and its number, for its service trees; either may be null.
     ``copies`` counts rows with the same key.  Shops and their listings are
     included if ``tables`` has them.
@@ -82,7 +82,7 @@ def owned_rows(tables: dict[str, DataFrame], owners: DataFrame, forest: DataFram
         for t, df in found.items()
     ]
     parts.append(logins.select(F.lit("logins").alias("table_name"), "row_key", "owner", "copies"))
-    return stored(reduce(DataFrame.unionByName, parts), "owned")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def count_impacts(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
@@ -97,7 +97,7 @@ def count_impacts(spark: SparkSession, tables_dir: str, store: str) -> DataFrame
     seeds, refused = cp.resolve_numbers(tables["accounts"], held)
     _, _, refused, forest = cp.accept_seeds(tables["service_nodes"], seeds, refused)
     able = seeds.join(refused.df, "key", "left_anti").select(F.col("key").alias("owner"), "id", F.col("key").alias("number"))
-    rows = owned_rows(tables, able, forest)
+    rows = stored(owned_rows(tables, able, forest), "owned")
     reached = rows.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n"), F.min("owner").alias("owner"), F.first("copies").alias("copies"))
     counts = reached.where("n = 1").groupBy("owner", "table_name").agg(F.sum("copies").alias("rows"))
     shared = rows.join(reached.where("n > 1").select("table_name", "row_key"), ["table_name", "row_key"], "left_semi")
@@ -136,11 +136,13 @@ def hand_over_reseller(
     tables = read_tables(spark, tables_dir, (*CUSTOMER_TABLES, "shops", "shop_items", COMMON))
     accounts = tables["accounts"]
     tops = accounts.join(keys_frame(spark, [number]), F.col("name") == F.col("key"), "left_semi").select(F.col("id").alias("key"))
-    group = at_or_below(accounts, "id", "fk_parent_account_id", tops).select(F.col("key").alias("owner"), F.lit(True).alias("going"))
-    rows = owned_rows(tables, accounts.select(F.col("id").alias("owner"), "id", F.col("name").alias("number")))
+    group = at_or_below(accounts, "id", "fk_parent_account_id", tops).select("key", F.lit(True).alias("going"))
+    # Only two owners matter: the accounts that go, and those that stay.
+    sides = accounts.select("id", F.col("name").alias("number")).join(group, F.col("id") == F.col("key"), "left")
+    rows = owned_rows(tables, sides.select(F.coalesce("going", F.lit(False)).alias("owner"), "id", "number"))
     # One row for each key, however many accounts have it.
-    rows = rows.join(group, "owner", "left").groupBy("table_name", "row_key").agg(
-        F.bool_or(F.coalesce("going", F.lit(False))).alias("going"), F.bool_or(F.col("going").isNull()).alias("needed"), F.first("copies").alias("copies")
+    rows = rows.groupBy("table_name", "row_key").agg(
+        F.bool_or("owner").alias("going"), F.bool_or(~F.col("owner")).alias("needed"), F.first("copies").alias("copies")
     )
     rows = stored(rows.where("going").drop("going"), "moving")
     new, old = {COMMON: tables[COMMON]}, {COMMON: tables[COMMON]}

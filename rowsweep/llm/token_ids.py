@@ -2,8 +2,9 @@
 
 The tokenizer of a vocabulary whose tokens never cross white space gives a text
 the ids of its words, one after the other.  Words repeat far more often than
-they are new, so a batch is split and numbered by Arrow, only words not seen
-before reach the tokenizer, and the ids of all texts are gathered at once.
+they are new, so a batch is split and numbered by Arrow, and the ids of all texts
+are gathered at once.  The marks after a word are tokens of their own, so letters
+and marks are remembered apart, and only those not seen before reach the tokenizer.
 """
 
 from __future__ import annotations
@@ -11,21 +12,22 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers at most, about 50 MB; then it starts anew.
-REMEMBERED_WORDS = 300_000
+#: Pieces of words that a worker remembers at most, about 50 MB; then it starts anew.
+REMEMBERED_PIECES = 300_000
 #: Texts that are encoded at once, whatever the size of Spark's batches.
 PART_ROWS, PART_BYTES = 2000, 2 << 20
-#: Lower-case Latin letters that stay as they are when a text is normalised, and one mark after them.
-_PLAIN_WORD = "^[a-zß-öø-ÿ]+[.,]?$"
+#: Latin letters that a normalised text has in lower case and otherwise as they are, and the marks of ASCII.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-/:-@\[-`{-~"
 
 
 def default_vocabulary() -> str:
@@ -66,49 +68,52 @@ class WordTokenizer:
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _stem_ids(self, stems: np.ndarray) -> np.ndarray:
-        """Ids of plain words; only a few thousand at once, as the tokenizer's own records take 50 times the room."""
+        """Ids of words of letters; only a few thousand at once, as the tokenizer's own records take 50 times the room."""
         shown = codecs.charmap_decode(" ".join(stems).encode(), "strict", self.letters)[0]
         return np.array(self.plain.encode_batch_fast([shown], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, words: pa.Array) -> None:
-        """Remember the ids of new words: of their letters and mark if they are plain, else as they are."""
-        plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        stems = pc.utf8_rtrim(words.filter(plain), ".,").dictionary_encode()
-        names = stems.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.concatenate([np.zeros(0, np.uint32), *(self._stem_ids(names[i : i + 5000]) for i in range(0, len(names), 5000))])
-        stem_sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
-        odd = ["", ".", ",", *words.filter(pc.invert(plain)).to_pylist()]
-        sizes = [stem_sizes]
-        for i in range(0, len(odd), 5000):
-            others = [e.ids for e in self.whole.encode_batch_fast(odd[i : i + 5000], add_special_tokens=False)]
-            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.uint32)])
-            sizes.append(np.fromiter(map(len, others), np.int64))
-        sizes = np.concatenate(sizes)
-        # Each word is two stretches of ids, the second one for its mark.
-        nothing, is_plain = len(stem_sizes), plain.to_numpy(zero_copy_only=False)
-        half = np.full((len(words), 2), nothing)
-        half[is_plain, 0] = stems.indices.to_numpy(zero_copy_only=False)
-        half[~is_plain, 0] = nothing + np.arange(3, len(odd))
-        for i, mark in enumerate(".,"):
-            half[is_plain & pc.ends_with(words, mark).to_numpy(zero_copy_only=False), 1] = nothing + 1 + i
-        found = _gather(ids, (np.cumsum(sizes) - sizes)[half.ravel()], sizes[half.ravel()])
-        self.ids = np.concatenate([self.ids, found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes[half].sum(1))])
-
-    def _codes(self, words: pa.Array) -> np.ndarray:
-        """The number of each of these distinct words, new ones included."""
-        names = words.to_numpy(zero_copy_only=False)
-        known = np.fromiter((self.codes.get(w, -1) for w in names), np.int64, len(names))
+    def _learn(self, pieces: pa.Array) -> None:
+        """Remember the ids of new pieces, which follow those known before."""
+        letters = pc.match_substring_regex(pieces, f"^[{_LETTERS}]+$")
+        stems = pieces.filter(letters).to_numpy(zero_copy_only=False)
+        others = pieces.filter(pc.invert(letters)).to_pylist()
+        ids = [np.zeros(0, np.uint32), *(self._stem_ids(stems[i : i + 5000]) for i in range(0, len(stems), 5000))]
+        sizes = [np.diff(np.flatnonzero(self.ends_word[np.concatenate(ids)]), prepend=-1)]
+        for i in range(0, len(others), 5000):
+            found = [e.ids for e in self.whole.encode_batch_fast(others[i : i + 5000], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes.append(np.fromiter(map(len, found), np.int64))
+        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        # Those of letters were encoded first; back to the order of the pieces.
+        place = np.argsort(np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable"))
+        self.ids = np.concatenate([self.ids, _gather(ids, (np.cumsum(sizes) - sizes)[place], sizes[place])])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes[place])])
+
+    def _codes(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each of these distinct pieces, new ones included."""
+        names = pieces.to_numpy(zero_copy_only=False)
+        known = np.fromiter(map(self.codes.get, names, repeat(-1)), np.int64, len(names))
         new = known < 0
-        if len(self.codes) + new.sum() > max(REMEMBERED_WORDS, len(names)):
+        if len(self.codes) + new.sum() > max(REMEMBERED_PIECES, len(names)):
             self._forget()
             new[:] = True
         if new.any():
             known[new] = len(self.codes) + np.arange(new.sum())
-            self._learn(words.filter(pa.array(new)))
+            self._learn(pieces.filter(pa.array(new)))
             self.codes.update(zip(names[new], known[new].tolist()))
         return known
 
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, bounds)`` of distinct words: of their letters, then of the marks after them; an odd word is one piece."""
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        heads = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, string.punctuation)), words)
+        tails = pc.if_else(plain, pc.replace_substring_regex(words, f"^[{_LETTERS}]+", ""), "")
+        pieces = pa.concat_arrays([heads, tails]).dictionary_encode()
+        code = self._codes(pieces.dictionary)[pieces.indices.to_numpy(zero_copy_only=False)].reshape(2, -1).T
+        first = self.starts[code]
+        sizes = self.starts[code + 1] - first
+        return _gather(self.ids, first.ravel(), sizes.ravel()), np.concatenate([[0], np.cumsum(sizes.sum(1))])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: text i has ``ids[bounds[i]:bounds[i + 1]]``; a null text has none."""
         if texts.offset:  # pyarrow 23 lower-cases the wrong part of a slice
@@ -118,12 +123,13 @@ class WordTokenizer:
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(texts)
         numbered = split.flatten().dictionary_encode()
-        code = self._codes(numbered.dictionary)[numbered.indices.to_numpy(zero_copy_only=False)]
-        first = self.starts[code]
-        sizes = self.starts[code + 1] - first
+        word_ids, starts = self._word_ids(numbered.dictionary)
+        code = numbered.indices.to_numpy(zero_copy_only=False)
+        first = starts[code]
+        sizes = np.diff(starts)[code]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         bounds = split.offsets.to_numpy(zero_copy_only=False)
-        return _gather(self.ids, first, sizes), ends[bounds - bounds[0]]
+        return _gather(word_ids, first, sizes), ends[bounds - bounds[0]]
 
 
 @lru_cache(maxsize=2)

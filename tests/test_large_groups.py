@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowsweep.operators import walk
 from rowsweep.operators.changelog import with_next_ts
 from rowsweep.operators.merge import append_positions
 
@@ -79,3 +80,15 @@ def test_tables_are_compared_without_a_join(spark):
     found = multiset_diff(a, b)
     assert {tuple(r) for r in found.collect()} == {(1, None, 2, 1), (3, "y", 1, 0), (4, "y", 0, 1)}
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rooted_nodes_are_those_of_a_climb_and_rounds_move_numbers(spark, monkeypatch):
+    chain = [(f"c{i}", f"c{i - 1}" if i else None, "a") for i in range(40)]
+    others = [("x", "gone", "a"), ("x1", "x", "a"), ("b", "c3", "b"), ("b1", "b", "b"), ("n", "c1", None), ("r", "s", "a"), ("s", "r", "a"), ("s1", "s", "a")]
+    nodes = spark.createDataFrame([*chain, *others, chain[7]], "id string, parent string, owner string")
+    expected = walk.climb(nodes.distinct(), "id", "parent", "owner").where(F.col("end") == walk.ROOT).select("id")
+    rounds, store = [], walk._round
+    monkeypatch.setattr(walk, "_round", lambda df: rounds.append(df.dtypes) or store(df))
+    found = walk.rooted(nodes, "id", "parent", "owner")
+    assert sorted(r["id"] for r in found.collect()) == sorted([*(r["id"] for r in expected.collect()), "c7"])
+    assert len(rounds) > 3 and all(kind == "bigint" for types in rounds[1:] for _, kind in types)
